@@ -101,19 +101,19 @@ def run_anomalies(states: DataFrame, anomalies_root: str, detected_at: dt.dateti
     """Detect anomalies over raw bronze and replace the anomalies table whole."""
     found = detect_anomalies(states, F.lit(detected_at).cast("timestamp"))
     commit_table(found, anomalies_root, ["detection_date"])
-    return read_table(states.sparkSession, anomalies_root)
+    return read_table(states.sparkSession, anomalies_root).select(*found.columns)
 
 
 def run_airport_stats(flights: DataFrame, stats_root: str) -> DataFrame:
     stats = rollups.daily_airport_stats(flights)
     commit_table(stats, stats_root, ["flight_date"])
-    return read_table(flights.sparkSession, stats_root)
+    return read_table(flights.sparkSession, stats_root).select(*stats.columns)
 
 
 def run_carriers(flights: DataFrame, carriers_root: str) -> DataFrame:
     perf = rollups.carrier_performance(flights)
     commit_table(perf, carriers_root, ["flight_date"])
-    return read_table(flights.sparkSession, carriers_root)
+    return read_table(flights.sparkSession, carriers_root).select(*perf.columns)
 
 
 def merge_congestion(cells: DataFrame, congestion_root: str,
