@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.clock import instant_of_text
 from contrail.functions.geo import is_finite_coordinate
 from contrail.schemas import BRONZE_COLUMNS
 
-_LONG_MAX = 9_223_372_036_854_775_807
-
-
 def is_located() -> Column:
     """Latitude and longitude both present and not NaN."""
     return is_finite_coordinate("latitude") & is_finite_coordinate("longitude")
@@ -39,34 +36,31 @@ def states_in_bbox(states: DataFrame, lamin: float | None = None,
     return states.where(cond)
 
 
-def _preference(columns: list[str]) -> Column:
-    """Sort key of the copy to keep: located first, then latest ingest, then all columns.
+def _preference(columns: list[str]) -> list[Column]:
+    """Sort order of the copies of one report: the copy to keep comes first.
 
-    ``min`` over this struct picks the preferred row; struct comparison puts
-    nulls first, as wanted for the column tie-break.  The ingest instant is
-    negated so the latest sorts first; an unreadable instant sorts last.
+    Located copies first, then the latest ingest instant (an unreadable one
+    last), then every column ascending with nulls first, so the choice is
+    deterministic even between copies that differ in any column.
     """
-    ingest_us = F.unix_micros(instant_of_text(F.col("ingested_at")))
-    return F.struct(
-        (~is_located()).alias("_unlocated"),
-        F.coalesce(-ingest_us, F.lit(_LONG_MAX)).alias("_newest"),
-        *[F.col(c) for c in columns],
-    )
+    return [
+        (~is_located()).asc(),
+        instant_of_text(F.col("ingested_at")).desc_nulls_last(),
+        *[F.col(c).asc_nulls_first() for c in columns],
+    ]
 
 
 def dedupe_states(states: DataFrame) -> DataFrame:
     """One report per (icao24, api_timestamp); null icao24 values share one key.
 
-    Implemented as an aggregation rather than a window so duplicates collapse
-    in the map-side partial aggregate and a shared address (one transponder
-    code used by many vehicles) is spread over its snapshot times instead of
-    landing whole in one task.
+    The shuffle is keyed by (icao24, api_timestamp), so an address shared by
+    many vehicles is spread over its snapshot times instead of landing whole in
+    one task; each window partition holds only the copies of one report.
     """
-    cols = [c for c in states.columns]
-    picked = states.groupBy("icao24", "api_timestamp").agg(
-        F.min(_preference(cols)).alias("_row")
-    )
-    return picked.select(*[F.col("_row").getField(c).alias(c) for c in cols])
+    cols = list(states.columns)
+    copies = Window.partitionBy("icao24", "api_timestamp").orderBy(*_preference(cols))
+    ranked = states.withColumn("_copy", F.row_number().over(copies))
+    return ranked.where(F.col("_copy") == 1).drop("_copy")
 
 
 def drop_unlocated(states: DataFrame) -> DataFrame:
