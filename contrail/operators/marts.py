@@ -11,21 +11,31 @@ AIRPORT_MART = "fct_airport_daily"
 ANOMALY_MART = "fct_anomaly_summary"
 
 
+def _by_airport():
+    return Window.partitionBy("airport_icao").orderBy("flight_date")
+
+
+def rolling_movements(stats: DataFrame, rules: MartRules = MARTS) -> DataFrame:
+    """rolling_avg: mean total_movements over this row and up to 6 before it, per airport."""
+    frame = _by_airport().rowsBetween(-(rules.rolling_rows - 1), Window.currentRow)
+    return stats.withColumn("rolling_avg", F.avg("total_movements").over(frame))
+
+
+def day_over_day(stats: DataFrame) -> DataFrame:
+    """day_over_day_change: total_movements minus the airport's previous row; null on its first."""
+    return stats.withColumn(
+        "day_over_day_change", F.col("total_movements") - F.lag("total_movements").over(_by_airport())
+    )
+
+
 def fct_airport_daily(stats: DataFrame, rules: MartRules = MARTS) -> DataFrame:
     """Daily airport stats plus a rolling average and the change from the previous row.
 
     Both windows count rows, not days: missing dates are skipped, and an
-    airport's first rows use shorter frames.  Windows are per airport over
-    daily rows, so each holds at most one row per day of history.
+    airport's first rows use shorter frames.  They share one window spec, so
+    one exchange serves both; each airport holds one row per day of history.
     """
-    by_airport = Window.partitionBy("airport_icao").orderBy("flight_date")
-    frame = by_airport.rowsBetween(-(rules.rolling_rows - 1), Window.currentRow)
-    return stats.withColumns(
-        {
-            "rolling_avg": F.avg("total_movements").over(frame),
-            "day_over_day_change": F.col("total_movements") - F.lag("total_movements").over(by_airport),
-        }
-    )
+    return day_over_day(rolling_movements(stats, rules))
 
 
 def anomaly_counts(anomalies: DataFrame, date_col: str = "detection_date") -> DataFrame:

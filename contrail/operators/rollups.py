@@ -75,6 +75,67 @@ def daily_airport_stats(flights: DataFrame) -> DataFrame:
     ).select(*AIRPORT_STATS_COLUMNS)
 
 
+def airport_departures(flights: DataFrame) -> DataFrame:
+    """Per date and non-null origin: departures and distinct departing aircraft."""
+    dated = flights.withColumn("flight_date", epoch_date(F.col("departure_ts")))
+    return dated.where(F.col("origin_airport").isNotNull()).groupBy(
+        "flight_date", F.col("origin_airport").alias("airport_icao")
+    ).agg(F.count(F.lit(1)).alias("num_departures"), F.count_distinct("icao24").alias("departing_aircraft"))
+
+
+def airport_arrivals(flights: DataFrame) -> DataFrame:
+    """Per departure date and non-null destination: arrivals and distinct arriving aircraft."""
+    dated = flights.withColumn("flight_date", epoch_date(F.col("departure_ts")))
+    return dated.where(F.col("dest_airport").isNotNull()).groupBy(
+        "flight_date", F.col("dest_airport").alias("airport_icao")
+    ).agg(F.count(F.lit(1)).alias("num_arrivals"), F.count_distinct("icao24").alias("arriving_aircraft"))
+
+
+def airport_movements(departures: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Full outer join of departures and arrivals on (date, airport).
+
+    Missing flight counts become 0 and total_movements is their sum; the
+    aircraft count of a missing side stays null.
+    """
+    joined = departures.join(arrivals, ["flight_date", "airport_icao"], "full")
+    return joined.select(
+        "flight_date", "airport_icao",
+        F.coalesce("num_departures", F.lit(0)).alias("num_departures"),
+        F.coalesce("num_arrivals", F.lit(0)).alias("num_arrivals"),
+        (F.coalesce("num_departures", F.lit(0)) + F.coalesce("num_arrivals", F.lit(0))).alias("total_movements"),
+        "arriving_aircraft", "departing_aircraft",
+    )
+
+
+def airport_flight_averages(roles: DataFrame) -> DataFrame:
+    """Per date and airport, means over flight roles (a round trip counts twice)."""
+    return roles.groupBy("flight_date", "airport_icao").agg(
+        F.avg("duration_min").alias("avg_duration"),
+        F.avg("traveled_distance").alias("avg_distance"),
+        F.avg("avg_altitude").alias("avg_cruise_altitude"),
+        F.avg("avg_speed").alias("avg_cruise_speed"),
+    )
+
+
+def airport_unique_aircraft(roles: DataFrame) -> DataFrame:
+    """Distinct aircraft per date and airport across both roles."""
+    return roles.groupBy("flight_date", "airport_icao").agg(F.count_distinct("icao24").alias("unique_aircraft"))
+
+
+def daily_airport_stats_composed(flights: DataFrame) -> DataFrame:
+    """The airport table as separate aggregates and joins.
+
+    Same result as ``daily_airport_stats``, which computes it in one two-level
+    aggregation instead of four aggregates and three joins; kept as the
+    readable statement of the table and to test the fused form against.
+    """
+    roles = airport_roles(flights)
+    moves = airport_movements(airport_departures(flights), airport_arrivals(flights))
+    out = moves.join(airport_flight_averages(roles), ["flight_date", "airport_icao"], "left").join(
+        airport_unique_aircraft(roles), ["flight_date", "airport_icao"], "left")
+    return out.select(*AIRPORT_STATS_COLUMNS)
+
+
 def carrier_performance(flights: DataFrame, rules: CarrierRules = CARRIERS) -> DataFrame:
     """Flights and means per (date, carrier, registration country), with an efficiency score.
 

@@ -119,6 +119,28 @@ def replace_table(df: DataFrame, root: str, partition_by: Sequence[str] = ()) ->
     return df.sparkSession.read.parquet(path)
 
 
+def append_partitioned(df: DataFrame, path: str,
+                       partition_by: Sequence[str] = ("ingest_date", "ingest_hour")) -> None:
+    """Append rows to a partitioned Parquet table (the batch path into bronze).
+
+    Do not mix batch appends into a folder that a streaming file sink owns:
+    readers of such a folder follow the sink's commit log and would not see them.
+    """
+    df.write.mode("append").partitionBy(*partition_by).parquet(path)
+
+
+def register_table(spark: SparkSession, name: str, root: str) -> DataFrame:
+    """Expose the current version of a table under a catalog name for ``spark.table``/SQL."""
+    df = read_table(spark, root)
+    df.createOrReplaceTempView(name)
+    return df
+
+
+def scan_table(spark: SparkSession, name: str) -> DataFrame:
+    """Read a table by catalog name."""
+    return spark.table(name)
+
+
 def work_root(spark: SparkSession) -> str:
     """Shared folder for the pipeline's output tables: the session's warehouse."""
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/contrail"

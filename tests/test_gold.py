@@ -186,3 +186,19 @@ def test_silver_merge_rerun_changes_nothing(spark, tmp_path, sf001):
     again = nightly.run_silver(states, airports, root)
     assert first.count() == again.count() == first.select("flight_id").distinct().count()
     assert again.exceptAll(first).count() == 0
+
+
+def test_fused_airport_stats_equal_composed(spark, data_root):
+    from contrail.sources.tables import read_input
+
+    for folder in ("sf0.01", "odd"):
+        fl = read_input(spark, f"{data_root}/{folder}", "flight_log")
+        fused, composed = R.daily_airport_stats(fl), R.daily_airport_stats_composed(fl)
+        exact = ["flight_date", "airport_icao", "num_departures", "num_arrivals", "total_movements",
+                 "arriving_aircraft", "departing_aircraft", "unique_aircraft"]
+        assert fused.count() == composed.count()
+        assert fused.select(*exact).exceptAll(composed.select(*exact)).count() == 0
+        j = fused.alias("a").join(composed.alias("b"), ["flight_date", "airport_icao"])
+        for c in ("avg_duration", "avg_distance", "avg_cruise_altitude", "avg_cruise_speed"):
+            assert j.where(~F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}"))
+                           & (F.abs(F.col(f"a.{c}") - F.col(f"b.{c}")) > 1e-6 * F.abs(F.col(f"b.{c}")))).count() == 0
