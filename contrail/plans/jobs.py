@@ -346,7 +346,7 @@ def stream_live_congestion(spark: SparkSession, tables_dir: str) -> DataFrame:
         reports, f"{root}/cell_aircraft", f"{root}/airspace_congestion",
         f"{checkpoint_root(spark)}/{root.rsplit('/', 2)[-1]}-congestion", available_now=True)
     _run_stream(q)
-    return read_table(spark, f"{root}/airspace_congestion").select(*CONGESTION_COLUMNS)
+    return spark.read.parquet(f"{root}/airspace_congestion").select(*CONGESTION_COLUMNS)
 
 
 # ---------------------------------------------------------------- checks

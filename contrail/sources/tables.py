@@ -73,12 +73,9 @@ def current_version_path(spark: SparkSession, root: str) -> str | None:
     return f"{root.rstrip('/')}/v{committed[-1]:06d}"
 
 
-def read_table_before(spark: SparkSession, root: str, version: int) -> DataFrame | None:
-    """The newest committed version older than ``version``, or None."""
-    older = [v for v, done in _versions(spark, root) if done and v < version]
-    if not older:
-        return None
-    return spark.read.parquet(f"{root.rstrip('/')}/v{older[-1]:06d}")
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath, _ = _fs_and_path(spark, path)
+    return bool(fs.exists(hpath))
 
 
 def table_exists(spark: SparkSession, root: str) -> bool:

@@ -2,14 +2,17 @@
 
 Exact distinct counts cannot be a streaming aggregate, so the stream keeps
 state per (cell, aircraft): running sums and counts of altitude and speed.  In
-update mode each micro-batch emits the changed (cell, aircraft) totals; the
-batch sink upserts them into a pair table and recomputes the cell table from
-it.  State is keyed by aircraft as well as cell, so a crowded cell is spread
-over many keys.  With no late-data cut-off defined, a late report updates its
-cell whatever its lateness, and state is kept for every pair.
-
-Both tables are versioned by batch id: a replayed batch rewrites the same
-version from the previous one, so a restart neither loses nor double-counts.
+update mode each micro-batch emits the changed (cell, aircraft) totals.  The
+batch sink then rewrites only the hour_date partitions the batch touched: it
+merges the changed totals into those partitions of the pair table and
+recomputes the same partitions of the cell table.  The work per batch follows
+the batch, not the size of the tables.
+
+State is keyed by aircraft as well as cell, so a crowded cell is spread over
+many keys.  With no late-data cut-off defined, a late report updates its cell
+whatever its lateness, and state is kept for every pair.  The merge carries
+full running totals, so a replayed batch rewrites the same rows: a restart
+neither loses nor double-counts a report.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from contrail.config import CONGESTION, CongestionLevels
 from contrail.operators.merge import merge_by_key
 from contrail.operators.rollups import airborne_cells, congestion_level
 from contrail.schemas import CONGESTION_COLUMNS, CONGESTION_KEYS
-from contrail.sources.tables import commit_table, read_table_before
+from contrail.sources.tables import checkpoint_root, path_exists
 from contrail.streaming.sources import apply_trigger
 
 PAIR_KEYS = CONGESTION_KEYS + ["icao24"]
@@ -48,24 +51,38 @@ def cells_from_pairs(pairs: DataFrame, levels: CongestionLevels = CONGESTION) ->
     )
 
 
-def _upsert_batch(pairs_root: str, cells_root: str, levels: CongestionLevels):
+def _overwrite_partitions(df: DataFrame, path: str) -> None:
+    """Replace only the hour_date partitions present in ``df``."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("hour_date").parquet(path))
+
+
+def _upsert_batch(pairs_path: str, cells_path: str, levels: CongestionLevels):
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        version = int(batch_id) + 1
-        previous = read_table_before(spark, pairs_root, version)
+        # The dates one micro-batch touches: a handful, bounded by its time span.
+        dates = [r[0] for r in batch.select("hour_date").distinct().collect()]
+        if not dates:
+            return
+        previous = None
+        if path_exists(spark, pairs_path):
+            previous = spark.read.parquet(pairs_path).where(F.col("hour_date").isin(dates))
         merged = batch if previous is None else merge_by_key(previous.select(*batch.columns), batch, PAIR_KEYS)
-        path = commit_table(merged, pairs_root, ["hour_date"], version=version)
-        commit_table(cells_from_pairs(spark.read.parquet(path), levels), cells_root, ["hour_date"], version=version)
+        # Cut lineage before overwriting the partitions the merge read from.
+        checkpoint_root(spark)
+        merged = merged.checkpoint(eager=True)
+        _overwrite_partitions(merged, pairs_path)
+        _overwrite_partitions(cells_from_pairs(merged, levels), cells_path)
 
     return upsert
 
 
-def live_congestion_stream(states: DataFrame, pairs_root: str, cells_root: str, checkpoint: str,
+def live_congestion_stream(states: DataFrame, pairs_path: str, cells_path: str, checkpoint: str,
                            every: str = "60 seconds", available_now: bool = False,
                            levels: CongestionLevels = CONGESTION) -> StreamingQuery:
     writer = (
         cell_aircraft_totals(states).writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_upsert_batch(pairs_root, cells_root, levels))
+        .foreachBatch(_upsert_batch(pairs_path, cells_path, levels))
     )
     return apply_trigger(writer, every, available_now).start()

@@ -100,7 +100,7 @@ def test_live_congestion_over_batches_equals_batch(spark, tmp_path, sf001):
 
     run(1)
     run(1)  # a restart with nothing new changes nothing
-    got = read_table(spark, str(tmp_path / "cells"))
+    got = spark.read.parquet(str(tmp_path / "cells"))
     want = R.airspace_congestion(states)
     keys = ["hour_date", "ingest_hour", "grid_lat", "grid_lon", "aircraft_count", "congestion_level"]
     assert got.count() == want.count()
