@@ -235,19 +235,13 @@ def approx_airspace_congestion(spark: SparkSession, tables_dir: str) -> DataFram
     return rollups.approx_airspace_congestion(_states(spark, tables_dir))
 
 
-def upsert_congestion(spark: SparkSession, tables_dir: str, cutoff: dt.date | None = None) -> DataFrame:
-    """Merge freshly computed congestion cells into an existing congestion table.
+def upsert_congestion(spark: SparkSession, tables_dir: str, table_root: str) -> DataFrame:
+    """Merge freshly computed congestion cells from bronze into the congestion table at ``table_root``.
 
-    The existing table is built from the reports ingested before ``cutoff``
-    (default: the newest ingest day); the fresh cells come from all reports.
+    The table is created, partitioned by hour_date, when absent; cells are
+    matched null-safely on (hour_date, ingest_hour, grid_lat, grid_lon).
     """
-    states = _states(spark, tables_dir)
-    if cutoff is None:
-        cutoff = states.agg(F.max("ingest_date")).first()[0]
-    root = f"{_run_root(spark, 'upsert_congestion')}/airspace_congestion"
-    older = rollups.airspace_congestion(states.where(F.col("ingest_date") < F.lit(cutoff)))
-    commit_table(older, root, ["hour_date"])
-    return nightly.merge_congestion(rollups.airspace_congestion(states), root)
+    return nightly.merge_congestion(rollups.airspace_congestion(_states(spark, tables_dir)), table_root)
 
 
 def gold_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
