@@ -69,8 +69,15 @@ def drop_unlocated(states: DataFrame) -> DataFrame:
 
 
 def clean_states(states: DataFrame) -> DataFrame:
-    """The report set flights are built from: deduplicated, then located only."""
-    return drop_unlocated(dedupe_states(states))
+    """The report set flights are built from: deduplicated, then located only.
+
+    Deduplication prefers a located copy, so a report survives cleaning exactly
+    when one of its copies is located, and the survivor is the best located
+    copy.  Dropping unlocated rows first therefore gives the same result while
+    shuffling fewer rows; Catalyst cannot push this filter below the window by
+    itself because it is not on the window's partition key.
+    """
+    return dedupe_states(drop_unlocated(states))
 
 
 def bronze_order(columns: list[str] | None = None) -> list[Column]:

@@ -104,3 +104,13 @@ def test_segmentation_ignores_row_order_and_duplicates(spark, sf001):
     a = S.segment_states(states)
     b = S.segment_states(shuffled)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_clean_equals_dedupe_then_filter(spark, data_root):
+    from contrail.sources.tables import read_input
+
+    for folder in ("sf0.01", "odd"):
+        states = read_input(spark, f"{data_root}/{folder}", "live_states")
+        a = ST.clean_states(states)
+        b = ST.drop_unlocated(ST.dedupe_states(states))
+        assert a.count() == b.count() and a.exceptAll(b).count() == 0
