@@ -202,3 +202,20 @@ def test_fused_airport_stats_equal_composed(spark, data_root):
         for c in ("avg_duration", "avg_distance", "avg_cruise_altitude", "avg_cruise_speed"):
             assert j.where(~F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}"))
                            & (F.abs(F.col(f"a.{c}") - F.col(f"b.{c}")) > 1e-6 * F.abs(F.col(f"b.{c}")))).count() == 0
+
+
+def test_bronze_append_and_catalog_reads(spark, tmp_path):
+    from rows import state, states_df
+
+    from contrail.sources.tables import append_partitioned, register_table, scan_states, scan_table
+
+    bronze = str(tmp_path / "bronze")
+    batch = states_df(spark, [state(api_timestamp=1), state(api_timestamp=2)])
+    append_partitioned(batch, bronze)
+    append_partitioned(batch, bronze)
+    assert scan_states(spark, bronze).count() == 4
+    root = str(tmp_path / "stats")
+    commit_table(batch, root, ["ingest_date"])
+    register_table(spark, "bronze_copy", root)
+    assert scan_table(spark, "bronze_copy").count() == 2
+    assert spark.sql("select count(*) from bronze_copy").first()[0] == 2
