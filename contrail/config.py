@@ -72,9 +72,12 @@ class TrackLayout:
 
     ``range_bucket_s`` slices time for the anomaly-to-flight range join, so a
     join task only pairs rows of the same aircraft and the same hour.
+    ``piece_s`` cuts each aircraft's track into pieces for segmentation; the
+    pieces are processed in parallel and stitched by one summary row each.
     """
 
     range_bucket_s: int = 3600
+    piece_s: int = 3600
 
 
 SEGMENTS = SegmentRules()

@@ -1,13 +1,21 @@
 """Cutting aircraft tracks into flights and summarising each flight.
 
 Segmentation always runs over an aircraft's full cleaned history (never a
-date slice), so a flight_id depends only on the bronze table.  After cleaning,
-an aircraft has at most one report per snapshot time, so the per-aircraft
-window is bounded by the number of snapshots in the history, even for an
-address shared by many vehicles.  One window spec serves both lags and the
-running count, so the states are shuffled once for segmentation, and the
-flight summary reuses that partitioning (grouping by icao24 and segment needs
-no new exchange).
+date slice), so a flight_id depends only on the bronze table.
+
+A flight starts at a report whose predecessor is missing, on the ground while
+it is airborne, or too long ago; its segment number is the running count of
+starts.  Both need the whole track in order, but no task needs to hold a whole
+track: ``segment_clean_states`` cuts each track into time pieces
+(``TrackLayout.piece_s``), works out predecessors and running counts inside
+each piece with one window, and stitches the pieces with one summary row per
+piece (its first and last report and its local start count) - a window over
+those summaries, partitioned by aircraft, gives each piece its predecessor
+report and the number of starts before it.  Summaries per aircraft are bounded
+by the time span of its history, however densely an address reports.
+
+``flag_flight_starts`` and ``assign_flight_ids`` are the same rules as one
+window over each whole track; they define the result and are tested equal.
 """
 
 from __future__ import annotations
@@ -15,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from contrail.config import AIRPORTS, SEGMENTS, AirportMatch, SegmentRules
+from contrail.config import AIRPORTS, SEGMENTS, TRACKS, AirportMatch, SegmentRules, TrackLayout
 from contrail.functions.clock import epoch_date
 from contrail.functions.geo import haversine_km
 from contrail.operators.airports import nearest_airport_columns, prepare_airports
@@ -33,11 +41,9 @@ def flag_flight_starts(states: DataFrame, rules: SegmentRules = SEGMENTS) -> Dat
     Never null: an unknown ``on_ground`` on either side is no take-off, and
     landing is no boundary.
     """
-    prev_ts = F.lag("api_timestamp").over(_track())
-    prev_ground = F.lag("on_ground").over(_track())
-    take_off = F.coalesce(prev_ground & ~F.col("on_ground"), F.lit(False))
-    gap = F.coalesce(F.col("api_timestamp") - prev_ts > F.lit(rules.gap_s), F.lit(False))
-    return states.withColumn("is_new_flight", prev_ts.isNull() | take_off | gap)
+    flag = _start_rule(F.lag("api_timestamp").over(_track()), F.lag("on_ground").over(_track()),
+                       F.col("api_timestamp"), F.col("on_ground"), rules)
+    return states.withColumn("is_new_flight", flag)
 
 
 def assign_flight_ids(flagged: DataFrame) -> DataFrame:
@@ -49,14 +55,67 @@ def assign_flight_ids(flagged: DataFrame) -> DataFrame:
     )
 
 
-def segment_clean_states(clean: DataFrame, rules: SegmentRules = SEGMENTS) -> DataFrame:
-    """Cleaned reports with is_new_flight, segment and flight_id added."""
-    return assign_flight_ids(flag_flight_starts(clean, rules))
+def _start_rule(prev_ts, prev_ground, ts, ground, rules: SegmentRules):
+    take_off = F.coalesce(prev_ground & ~ground, F.lit(False))
+    gap = F.coalesce(ts - prev_ts > F.lit(rules.gap_s), F.lit(False))
+    return prev_ts.isNull() | take_off | gap
+
+
+def segment_clean_states(clean: DataFrame, rules: SegmentRules = SEGMENTS,
+                         layout: TrackLayout = TRACKS) -> DataFrame:
+    """Cleaned reports with is_new_flight, segment and flight_id added, piece by piece."""
+    ts, ground = F.col("api_timestamp"), F.col("on_ground")
+    rows = clean.withColumn("_piece", F.floor(ts / F.lit(layout.piece_s)))
+    in_piece = Window.partitionBy("icao24", "_piece").orderBy("api_timestamp")
+    local = rows.withColumns(
+        {
+            "_first_in_piece": F.lag("api_timestamp").over(in_piece).isNull(),
+            "_flag": _start_rule(F.lag("api_timestamp").over(in_piece), F.lag("on_ground").over(in_piece),
+                                 ts, ground, rules),
+        }
+    ).withColumn(
+        # Starts inside the piece after its first report, up to this report.
+        "_local_starts",
+        F.sum(F.when(~F.col("_first_in_piece") & F.col("_flag"), 1).otherwise(0)).over(
+            in_piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ),
+    )
+    pieces = local.groupBy("icao24", "_piece").agg(
+        F.min(F.struct("api_timestamp", "on_ground")).alias("_first"),
+        F.max(F.struct("api_timestamp", "on_ground")).alias("_last"),
+        F.max("_local_starts").alias("_piece_local_starts"),
+    )
+    by_aircraft = Window.partitionBy("icao24").orderBy("_piece")
+    prev_last = F.lag("_last").over(by_aircraft)
+    stitched = pieces.withColumn(
+        "_first_flag",
+        _start_rule(prev_last["api_timestamp"], prev_last["on_ground"],
+                    F.col("_first.api_timestamp"), F.col("_first.on_ground"), rules),
+    ).withColumn(
+        "_offset",
+        F.coalesce(
+            F.sum(F.col("_first_flag").cast("long") + F.col("_piece_local_starts")).over(
+                by_aircraft.rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            F.lit(0).cast("long"),
+        ),
+    ).select("icao24", "_piece", "_first_flag", "_offset")
+    joined = local.join(stitched, ["icao24", "_piece"], "inner")
+    segment = F.col("_offset") + F.col("_first_flag").cast("long") + F.col("_local_starts")
+    return joined.withColumns(
+        {
+            "is_new_flight": F.when(F.col("_first_in_piece"), F.col("_first_flag")).otherwise(F.col("_flag")),
+            "segment": segment.cast("long"),
+        }
+    ).withColumn(
+        "flight_id", F.concat(F.col("icao24"), F.lit("_"), F.col("segment").cast("string"))
+    ).drop("_piece", "_first_in_piece", "_flag", "_local_starts", "_first_flag", "_offset")
 
 
-def segment_states(states: DataFrame, rules: SegmentRules = SEGMENTS) -> DataFrame:
+def segment_states(states: DataFrame, rules: SegmentRules = SEGMENTS,
+                   layout: TrackLayout = TRACKS) -> DataFrame:
     """Flight membership of every cleaned report of raw bronze ``states``."""
-    seg = segment_clean_states(clean_states(states), rules)
+    seg = segment_clean_states(clean_states(states), rules, layout)
     return seg.select("icao24", "api_timestamp", "on_ground", "is_new_flight", "segment", "flight_id")
 
 
@@ -119,11 +178,75 @@ def add_flight_airports(flights: DataFrame, airport_cells: DataFrame,
     return with_dest.drop("origin_airport_km", "dest_airport_km")
 
 
+def summarize_track_pieces(clean: DataFrame, rules: SegmentRules = SEGMENTS,
+                           layout: TrackLayout = TRACKS) -> DataFrame:
+    """Flight records built piece by piece, with no per-row join back.
+
+    Inside each (aircraft, piece) the reports are cut into piece-local segments,
+    each piece's first report provisionally starting one, and each piece-local
+    segment is summarised (first and last report, sums, counts and maxima).
+    A window over these partial records, per aircraft, decides whether a
+    piece's first local segment really starts a flight (from the previous
+    partial's last report) and numbers the flights; the partials of each flight
+    are then merged.  Only the partial records cross the second exchange.
+    Equal to ``summarize_flights(segment_clean_states(clean))``.
+    """
+    ts, ground = F.col("api_timestamp"), F.col("on_ground")
+    rows = clean.withColumn("_piece", F.floor(ts / F.lit(layout.piece_s)))
+    in_piece = Window.partitionBy("icao24", "_piece").orderBy("api_timestamp")
+    flag = _start_rule(F.lag("api_timestamp").over(in_piece), F.lag("on_ground").over(in_piece), ts, ground, rules)
+    local = rows.withColumn(
+        "_local_seg",
+        F.sum(flag.cast("long")).over(in_piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+    )
+    partial = local.groupBy("icao24", "_piece", "_local_seg").agg(
+        F.min(F.struct("api_timestamp", "on_ground", "callsign", "origin_country", "latitude", "longitude")).alias("_first"),
+        F.max(F.struct("api_timestamp", "on_ground", "latitude", "longitude")).alias("_last"),
+        F.sum("baro_altitude").alias("_alt_sum"), F.count("baro_altitude").alias("_alt_n"),
+        F.max("baro_altitude").alias("max_altitude"),
+        F.sum("velocity").alias("_spd_sum"), F.count("velocity").alias("_spd_n"),
+        F.max("velocity").alias("max_speed"),
+        F.count(F.lit(1)).alias("_n"),
+    )
+    by_aircraft = Window.partitionBy("icao24").orderBy("_piece", "_local_seg")
+    prev_last = F.lag("_last").over(by_aircraft)
+    starts = F.when(F.col("_local_seg") > 1, F.lit(True)).otherwise(
+        _start_rule(prev_last["api_timestamp"], prev_last["on_ground"],
+                    F.col("_first.api_timestamp"), F.col("_first.on_ground"), rules)
+    )
+    numbered = partial.withColumn(
+        "segment", F.sum(starts.cast("long")).over(by_aircraft.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    merged = numbered.groupBy("icao24", "segment").agg(
+        F.min("_first").alias("_first"), F.max("_last").alias("_last"),
+        F.try_divide(F.sum("_alt_sum"), F.sum("_alt_n")).alias("avg_altitude"),
+        F.max("max_altitude").alias("max_altitude"),
+        F.try_divide(F.sum("_spd_sum"), F.sum("_spd_n")).alias("avg_speed"),
+        F.max("max_speed").alias("max_speed"),
+        F.sum("_n").alias("state_count"),
+    )
+    return merged.select(
+        F.concat(F.col("icao24"), F.lit("_"), F.col("segment").cast("string")).alias("flight_id"),
+        "icao24",
+        F.col("_first.callsign").alias("callsign"),
+        F.col("_first.api_timestamp").alias("departure_ts"),
+        F.col("_last.api_timestamp").alias("arrival_ts"),
+        "avg_altitude", "max_altitude", "avg_speed", "max_speed",
+        F.col("_first.origin_country").alias("origin_country"),
+        F.col("_first.latitude").alias("origin_lat"),
+        F.col("_first.longitude").alias("origin_lon"),
+        F.col("_last.latitude").alias("dest_lat"),
+        F.col("_last.longitude").alias("dest_lon"),
+        "state_count",
+    )
+
+
 def flight_segments(states: DataFrame, airports: DataFrame,
                     rules: SegmentRules = SEGMENTS,
-                    airport_rules: AirportMatch = AIRPORTS) -> DataFrame:
+                    airport_rules: AirportMatch = AIRPORTS,
+                    layout: TrackLayout = TRACKS) -> DataFrame:
     """Every segment as a flight record, before the validity filter."""
-    summary = summarize_flights(segment_clean_states(clean_states(states), rules))
+    summary = summarize_track_pieces(clean_states(states), rules, layout)
     timed = add_flight_times(summary)
     located = add_flight_airports(timed, prepare_airports(airports, airport_rules), airport_rules)
     return add_flight_distance(located, airport_rules).select(*FLIGHT_COLUMNS)
@@ -139,6 +262,7 @@ def filter_valid_flights(flights: DataFrame, rules: SegmentRules = SEGMENTS) ->
 
 def reconstruct_flights(states: DataFrame, airports: DataFrame,
                         rules: SegmentRules = SEGMENTS,
-                        airport_rules: AirportMatch = AIRPORTS) -> DataFrame:
+                        airport_rules: AirportMatch = AIRPORTS,
+                        layout: TrackLayout = TRACKS) -> DataFrame:
     """The silver flights of a bronze history: every valid flight."""
-    return filter_valid_flights(flight_segments(states, airports, rules, airport_rules), rules)
+    return filter_valid_flights(flight_segments(states, airports, rules, airport_rules, layout), rules)

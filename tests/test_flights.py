@@ -114,3 +114,38 @@ def test_clean_equals_dedupe_then_filter(spark, data_root):
         a = ST.clean_states(states)
         b = ST.drop_unlocated(ST.dedupe_states(states))
         assert a.count() == b.count() and a.exceptAll(b).count() == 0
+
+
+def test_piecewise_segmentation_equals_one_window_per_track(spark, data_root):
+    from contrail.config import TrackLayout
+    from contrail.sources.tables import read_input
+
+    cols = ["icao24", "api_timestamp", "is_new_flight", "segment", "flight_id"]
+    for folder in ("sf0.01", "odd"):
+        clean = ST.clean_states(read_input(spark, f"{data_root}/{folder}", "live_states"))
+        whole = S.assign_flight_ids(S.flag_flight_starts(clean)).select(*cols)
+        for piece_s in (45, 600, 3600, 86400):
+            pieces = S.segment_clean_states(clean, layout=TrackLayout(piece_s=piece_s)).select(*cols)
+            assert pieces.count() == whole.count()
+            assert pieces.exceptAll(whole).count() == 0, piece_s
+
+
+def test_piecewise_flight_summary_equals_row_level_summary(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from contrail.config import TrackLayout
+    from contrail.sources.tables import read_input
+
+    for folder in ("sf0.01", "odd"):
+        clean = ST.clean_states(read_input(spark, f"{data_root}/{folder}", "live_states"))
+        want = S.summarize_flights(S.assign_flight_ids(S.flag_flight_starts(clean)))
+        exact = [c for c in want.columns if c not in ("avg_altitude", "avg_speed")]
+        for piece_s in (45, 3600, 86400):
+            got = S.summarize_track_pieces(clean, layout=TrackLayout(piece_s=piece_s))
+            assert got.count() == want.count()
+            assert got.select(*exact).exceptAll(want.select(*exact)).count() == 0, piece_s
+            j = got.alias("g").join(want.alias("w"), "flight_id")
+            for c in ("avg_altitude", "avg_speed"):
+                off = j.where(~F.col(f"g.{c}").eqNullSafe(F.col(f"w.{c}"))
+                              & ~(F.abs(F.col(f"g.{c}") - F.col(f"w.{c}")) <= 1e-9 * F.abs(F.col(f"w.{c}")))).count()
+                assert off == 0, (piece_s, c)

@@ -53,10 +53,12 @@ def test_volume_gate_filters_on_the_ingest_partition(spark, sf001, tmp_path):
     assert gated.first().row_count == want
 
 
-def test_segmentation_shuffles_the_states_twice_at_most(spark, sf001):
-    from contrail.operators.segments import segment_clean_states, summarize_flights
+def test_flight_building_scans_bronze_once(spark, sf001):
+    from contrail.operators.segments import summarize_track_pieces
     from contrail.operators.states import clean_states
 
-    df = summarize_flights(segment_clean_states(clean_states(read_input(spark, sf001, "live_states"))))
-    plan = _plan(df)
-    assert plan.count("Exchange hashpartitioning") == 2
+    plan = _plan(summarize_track_pieces(clean_states(read_input(spark, sf001, "live_states"))))
+    assert plan.count("FileScan parquet") == 1
+    # Reports cross two exchanges (dedupe, pieces); the third carries partial
+    # flight records, and the final merge reuses its partitioning.
+    assert plan.count("Exchange hashpartitioning(icao24") == 3
