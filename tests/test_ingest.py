@@ -108,3 +108,28 @@ def test_live_congestion_over_batches_equals_batch(spark, tmp_path, sf001):
     joined = got.alias("g").join(want.alias("w"), [F.col(f"g.{k}").eqNullSafe(F.col(f"w.{k}")) for k in keys[:4]])
     off = joined.where(F.abs(F.col("g.avg_altitude") - F.col("w.avg_altitude")) > 1e-6).count()
     assert off == 0
+
+
+def test_ingest_restart_between_landings_is_exactly_once(spark, tmp_path, sf001):
+    snapshots = read_input(spark, sf001, "snapshots")
+    cutoff = F.lit(dt.datetime(2026, 3, 10, tzinfo=dt.timezone.utc))
+    first, second = snapshots.where(F.col("fetched_at") < cutoff), snapshots.where(F.col("fetched_at") >= cutoff)
+    landing, bronze, ckpt = str(tmp_path / "landing"), str(tmp_path / "bronze"), str(tmp_path / "ck")
+    first.repartition(2).write.mode("append").parquet(landing)
+
+    def run():
+        q = ingest.ingest_stream(stream_files(spark, landing, SNAPSHOT_SCHEMA, max_files_per_trigger=1),
+                                 bronze, ckpt, available_now=True)
+        q.awaitTermination()
+        return ingest.ingest_metrics(q)
+
+    done_first = run()
+    second.repartition(2).write.mode("append").parquet(landing)
+    done_second = run()
+    run()  # nothing new: no batch appends anything
+    assert sum(m[1] for m in done_first) + sum(m[1] for m in done_second) == snapshots.count()
+    core = [c for c in BRONZE_COLUMNS if c not in ("ingested_at", "ingest_date", "ingest_hour")]
+    got = spark.read.schema(BRONZE_SCHEMA).parquet(bronze).select(*core)
+    want = parse_snapshots(snapshots).select(*core)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0
