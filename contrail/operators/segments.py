@@ -61,55 +61,61 @@ def _start_rule(prev_ts, prev_ground, ts, ground, rules: SegmentRules):
     return prev_ts.isNull() | take_off | gap
 
 
-def segment_clean_states(clean: DataFrame, rules: SegmentRules = SEGMENTS,
-                         layout: TrackLayout = TRACKS) -> DataFrame:
-    """Cleaned reports with is_new_flight, segment and flight_id added, piece by piece."""
+def _local_segments(clean: DataFrame, rules: SegmentRules, layout: TrackLayout) -> DataFrame:
+    """Reports with their piece, local start flag and piece-local segment number.
+
+    The first report of every piece provisionally starts a local segment.
+    """
     ts, ground = F.col("api_timestamp"), F.col("on_ground")
-    rows = clean.withColumn("_piece", F.floor(ts / F.lit(layout.piece_s)))
+    # A non-nullable piece number: a nullable join key would make the optimizer
+    # add a not-null filter to one side only, and the two sides could then no
+    # longer share the shuffles they have in common.
+    rows = clean.withColumn("_piece", F.coalesce(F.floor(ts / F.lit(layout.piece_s)), F.lit(0).cast("bigint")))
     in_piece = Window.partitionBy("icao24", "_piece").orderBy("api_timestamp")
-    local = rows.withColumns(
-        {
-            "_first_in_piece": F.lag("api_timestamp").over(in_piece).isNull(),
-            "_flag": _start_rule(F.lag("api_timestamp").over(in_piece), F.lag("on_ground").over(in_piece),
-                                 ts, ground, rules),
-        }
-    ).withColumn(
-        # Starts inside the piece after its first report, up to this report.
-        "_local_starts",
-        F.sum(F.when(~F.col("_first_in_piece") & F.col("_flag"), 1).otherwise(0)).over(
-            in_piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ),
+    flag = _start_rule(F.lag("api_timestamp").over(in_piece), F.lag("on_ground").over(in_piece), ts, ground, rules)
+    return rows.withColumn("_flag", flag).withColumn(
+        "_local_seg",
+        F.sum(F.col("_flag").cast("long")).over(in_piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
     )
-    pieces = local.groupBy("icao24", "_piece").agg(
+
+
+def _number_partials(partial: DataFrame, rules: SegmentRules) -> DataFrame:
+    """Add ``_starts`` (does this piece-local segment start a flight) and the flight ``segment``.
+
+    ``partial`` has one row per (icao24, _piece, _local_seg) with ``_first`` and
+    ``_last`` structs holding api_timestamp and on_ground.
+    """
+    by_aircraft = Window.partitionBy("icao24").orderBy("_piece", "_local_seg")
+    prev_last = F.lag("_last").over(by_aircraft)
+    starts = F.when(F.col("_local_seg") > 1, F.lit(True)).otherwise(
+        _start_rule(prev_last["api_timestamp"], prev_last["on_ground"],
+                    F.col("_first.api_timestamp"), F.col("_first.on_ground"), rules)
+    )
+    return partial.withColumn("_starts", starts).withColumn(
+        "segment",
+        F.sum(F.col("_starts").cast("long")).over(by_aircraft.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+    )
+
+
+def segment_clean_states(clean: DataFrame, rules: SegmentRules = SEGMENTS,
+                         layout: TrackLayout = TRACKS) -> DataFrame:
+    """Cleaned reports with is_new_flight, segment and flight_id added, piece by piece.
+
+    Each report joins the stitched number of its piece-local segment; a report
+    starts a flight when it starts its local segment and that local segment
+    starts a flight.
+    """
+    local = _local_segments(clean, rules, layout)
+    keys = ["icao24", "_piece", "_local_seg"]
+    partial = local.groupBy(*keys).agg(
         F.min(F.struct("api_timestamp", "on_ground")).alias("_first"),
         F.max(F.struct("api_timestamp", "on_ground")).alias("_last"),
-        F.max("_local_starts").alias("_piece_local_starts"),
     )
-    by_aircraft = Window.partitionBy("icao24").orderBy("_piece")
-    prev_last = F.lag("_last").over(by_aircraft)
-    stitched = pieces.withColumn(
-        "_first_flag",
-        _start_rule(prev_last["api_timestamp"], prev_last["on_ground"],
-                    F.col("_first.api_timestamp"), F.col("_first.on_ground"), rules),
-    ).withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum(F.col("_first_flag").cast("long") + F.col("_piece_local_starts")).over(
-                by_aircraft.rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0).cast("long"),
-        ),
-    ).select("icao24", "_piece", "_first_flag", "_offset")
-    joined = local.join(stitched, ["icao24", "_piece"], "inner")
-    segment = F.col("_offset") + F.col("_first_flag").cast("long") + F.col("_local_starts")
-    return joined.withColumns(
-        {
-            "is_new_flight": F.when(F.col("_first_in_piece"), F.col("_first_flag")).otherwise(F.col("_flag")),
-            "segment": segment.cast("long"),
-        }
-    ).withColumn(
+    numbered = _number_partials(partial, rules).select(*keys, "_starts", "segment")
+    joined = local.join(numbered, keys, "inner")
+    return joined.withColumn("is_new_flight", F.col("_flag") & F.col("_starts")).withColumn(
         "flight_id", F.concat(F.col("icao24"), F.lit("_"), F.col("segment").cast("string"))
-    ).drop("_piece", "_first_in_piece", "_flag", "_local_starts", "_first_flag", "_offset")
+    ).drop("_piece", "_flag", "_local_seg", "_starts")
 
 
 def segment_states(states: DataFrame, rules: SegmentRules = SEGMENTS,
@@ -191,14 +197,7 @@ def summarize_track_pieces(clean: DataFrame, rules: SegmentRules = SEGMENTS,
     are then merged.  Only the partial records cross the second exchange.
     Equal to ``summarize_flights(segment_clean_states(clean))``.
     """
-    ts, ground = F.col("api_timestamp"), F.col("on_ground")
-    rows = clean.withColumn("_piece", F.floor(ts / F.lit(layout.piece_s)))
-    in_piece = Window.partitionBy("icao24", "_piece").orderBy("api_timestamp")
-    flag = _start_rule(F.lag("api_timestamp").over(in_piece), F.lag("on_ground").over(in_piece), ts, ground, rules)
-    local = rows.withColumn(
-        "_local_seg",
-        F.sum(flag.cast("long")).over(in_piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-    )
+    local = _local_segments(clean, rules, layout)
     partial = local.groupBy("icao24", "_piece", "_local_seg").agg(
         F.min(F.struct("api_timestamp", "on_ground", "callsign", "origin_country", "latitude", "longitude")).alias("_first"),
         F.max(F.struct("api_timestamp", "on_ground", "latitude", "longitude")).alias("_last"),
@@ -208,15 +207,7 @@ def summarize_track_pieces(clean: DataFrame, rules: SegmentRules = SEGMENTS,
         F.max("velocity").alias("max_speed"),
         F.count(F.lit(1)).alias("_n"),
     )
-    by_aircraft = Window.partitionBy("icao24").orderBy("_piece", "_local_seg")
-    prev_last = F.lag("_last").over(by_aircraft)
-    starts = F.when(F.col("_local_seg") > 1, F.lit(True)).otherwise(
-        _start_rule(prev_last["api_timestamp"], prev_last["on_ground"],
-                    F.col("_first.api_timestamp"), F.col("_first.on_ground"), rules)
-    )
-    numbered = partial.withColumn(
-        "segment", F.sum(starts.cast("long")).over(by_aircraft.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
+    numbered = _number_partials(partial, rules)
     merged = numbered.groupBy("icao24", "segment").agg(
         F.min("_first").alias("_first"), F.max("_last").alias("_last"),
         F.try_divide(F.sum("_alt_sum"), F.sum("_alt_n")).alias("avg_altitude"),
