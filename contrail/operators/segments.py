@@ -6,15 +6,19 @@ date slice), so a flight_id depends only on the bronze table.
 A flight starts at a report whose predecessor is missing, on the ground while
 it is airborne, or too long ago; its segment number is the running count of
 starts.  Both need the whole track in order, but no task needs to hold a whole
-track: ``segment_clean_states`` cuts each track into time pieces
-(``TrackLayout.piece_s``), works out predecessors and running counts inside
-each piece with one window, and stitches the pieces with one summary row per
-piece (its first and last report and its local start count) - a window over
-those summaries, partitioned by aircraft, gives each piece its predecessor
-report and the number of starts before it.  Summaries per aircraft are bounded
-by the time span of its history, however densely an address reports.
-
-``flag_flight_starts`` and ``assign_flight_ids`` are the same rules as one
+track.  Each track is cut into time pieces (``TrackLayout.piece_s``); inside a
+piece one window finds predecessors and cuts the reports into piece-local
+segments, the piece's first report provisionally starting one.  One record
+per piece-local segment (its first and last report, plus sums, counts and
+maxima when building flights) then goes through a window per aircraft, which
+decides whether each piece's first local segment continues the previous
+flight and numbers the flights.  These records per aircraft are bounded by
+the time span of its history and its number of flights, however densely an
+address reports.
+
+``summarize_track_pieces`` merges the records into flights directly;
+``segment_clean_states`` joins each report to its record's flight number.
+``flag_flight_starts`` and ``assign_flight_ids`` state the same rules as one
 window over each whole track; they define the result and are tested equal.
 """
 
