@@ -73,6 +73,17 @@ def current_version_path(spark: SparkSession, root: str) -> str | None:
     return f"{root.rstrip('/')}/v{committed[-1]:06d}"
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder the caller created earlier in the same run.
+
+    Only for scratch output the pipeline itself wrote (such as a micro-batch's
+    staging folder); never for a path that came from an argument or the data.
+    """
+    fs, hpath, _ = _fs_and_path(spark, path)
+    if fs.exists(hpath):
+        fs.delete(hpath, True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath, _ = _fs_and_path(spark, path)
     return bool(fs.exists(hpath))

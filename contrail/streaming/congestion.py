@@ -25,7 +25,7 @@ from contrail.config import CONGESTION, CongestionLevels
 from contrail.operators.merge import merge_by_key
 from contrail.operators.rollups import airborne_cells, congestion_level
 from contrail.schemas import CONGESTION_COLUMNS, CONGESTION_KEYS
-from contrail.sources.tables import checkpoint_root, path_exists
+from contrail.sources.tables import path_exists, remove_own_folder
 from contrail.streaming.sources import apply_trigger
 
 PAIR_KEYS = CONGESTION_KEYS + ["icao24"]
@@ -68,11 +68,16 @@ def _upsert_batch(pairs_path: str, cells_path: str, levels: CongestionLevels):
         if path_exists(spark, pairs_path):
             previous = spark.read.parquet(pairs_path).where(F.col("hour_date").isin(dates))
         merged = batch if previous is None else merge_by_key(previous.select(*batch.columns), batch, PAIR_KEYS)
-        # Cut lineage before overwriting the partitions the merge read from.
-        checkpoint_root(spark)
-        merged = merged.checkpoint(eager=True)
-        _overwrite_partitions(merged, pairs_path)
-        _overwrite_partitions(cells_from_pairs(merged, levels), cells_path)
+        # Stage the merged partitions first: the merge reads the partitions it
+        # replaces, and the staged copy is read twice (pairs and cells).  The
+        # staging folder is hidden from readers and removed once both writes
+        # have committed; a replayed batch rewrites it from scratch.
+        staging = f"{pairs_path.rstrip('/')}/_staging/batch={int(batch_id)}"
+        merged.write.mode("overwrite").parquet(staging)
+        staged = spark.read.parquet(staging)
+        _overwrite_partitions(staged, pairs_path)
+        _overwrite_partitions(cells_from_pairs(staged, levels), cells_path)
+        remove_own_folder(spark, staging)
 
     return upsert
 
