@@ -33,9 +33,23 @@ from contrail.streaming import ingest as live_ingest
 from contrail.streaming.sources import stream_files
 
 
-def _run_root(spark: SparkSession, job: str) -> str:
+def _run_id() -> str:
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-    return f"{work_root(spark)}/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
+    return f"{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def _run_root(spark: SparkSession, job: str, run_id: str | None = None) -> str:
+    """A fresh folder for one run's output tables, under the session's warehouse."""
+    return f"{work_root(spark)}/{job}/{run_id or _run_id()}"
+
+
+def _stream_run(spark: SparkSession, job: str) -> tuple[str, str]:
+    """Output folder and checkpoint folder of one run of a streaming job.
+
+    The checkpoint lives in the cluster's checkpoint folder, under the same run id.
+    """
+    run_id = _run_id()
+    return _run_root(spark, job, run_id), f"{checkpoint_root(spark)}/{job}/{run_id}"
 
 
 def _states(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -303,20 +317,18 @@ def _run_stream(query) -> None:
 
 def stream_ingest_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the landed snapshots into a bronze table and return what was appended."""
-    root = _run_root(spark, "stream_ingest_snapshots")
+    root, checkpoint = _stream_run(spark, "stream_ingest_snapshots")
     bodies = stream_files(spark, tables_dir, SNAPSHOT_SCHEMA, "snapshots.parquet")
-    q = live_ingest.ingest_stream(bodies, f"{root}/live_states", f"{checkpoint_root(spark)}/{root.rsplit('/', 2)[-1]}-ingest",
-                                  available_now=True)
+    q = live_ingest.ingest_stream(bodies, f"{root}/live_states", checkpoint, available_now=True)
     _run_stream(q)
     return spark.read.schema(BRONZE_SCHEMA).parquet(f"{root}/live_states").select(*BRONZE_COLUMNS)
 
 
 def ingest_batch_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the live ingest over the landed snapshots and report rows appended per micro-batch."""
-    root = _run_root(spark, "ingest_batch_metrics")
+    root, checkpoint = _stream_run(spark, "ingest_batch_metrics")
     bodies = stream_files(spark, tables_dir, SNAPSHOT_SCHEMA, "snapshots.parquet", max_files_per_trigger=1)
-    q = live_ingest.ingest_stream(bodies, f"{root}/live_states", f"{checkpoint_root(spark)}/{root.rsplit('/', 2)[-1]}-metrics",
-                                  available_now=True)
+    q = live_ingest.ingest_stream(bodies, f"{root}/live_states", checkpoint, available_now=True)
     _run_stream(q)
     return spark.createDataFrame(live_ingest.ingest_metrics(q),
                                  "batch_id long, bodies_read long, rows_ingested long")
@@ -324,21 +336,19 @@ def ingest_batch_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_anomaly_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream bronze reports through the single-report rules into an alerts table."""
-    root = _run_root(spark, "stream_anomaly_alerts")
+    root, checkpoint = _stream_run(spark, "stream_anomaly_alerts")
     reports = stream_files(spark, tables_dir, BRONZE_SCHEMA, "live_states.parquet")
-    q = live_alerts.alert_stream(reports, f"{root}/alerts", f"{checkpoint_root(spark)}/{root.rsplit('/', 2)[-1]}-alerts",
-                                 available_now=True)
+    q = live_alerts.alert_stream(reports, f"{root}/alerts", checkpoint, available_now=True)
     _run_stream(q)
     return spark.read.parquet(f"{root}/alerts").select(*anom.ANOMALY_COLUMNS)
 
 
 def stream_live_congestion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream bronze reports into the live congestion table and return its final cells."""
-    root = _run_root(spark, "stream_live_congestion")
+    root, checkpoint = _stream_run(spark, "stream_live_congestion")
     reports = stream_files(spark, tables_dir, BRONZE_SCHEMA, "live_states.parquet")
     q = live_congestion.live_congestion_stream(
-        reports, f"{root}/cell_aircraft", f"{root}/airspace_congestion",
-        f"{checkpoint_root(spark)}/{root.rsplit('/', 2)[-1]}-congestion", available_now=True)
+        reports, f"{root}/cell_aircraft", f"{root}/airspace_congestion", checkpoint, available_now=True)
     _run_stream(q)
     return spark.read.parquet(f"{root}/airspace_congestion").select(*CONGESTION_COLUMNS)
 
