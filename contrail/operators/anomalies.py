@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.config import ANOMALIES, AnomalyRules
-from contrail.functions.clock import utc_date_of
+from contrail.functions.clock import instant_of_text, utc_date_of
 from contrail.functions.text import number_text
 from contrail.operators.states import bronze_order
 from contrail.schemas import ANOMALY_COLUMNS, STORED_ANOMALY_COLUMNS
@@ -182,8 +182,27 @@ def rapid_altitude_drops(states: DataFrame, rules: AnomalyRules = ANOMALIES) ->
 
 
 def signal_gaps(states: DataFrame, rules: AnomalyRules = ANOMALIES) -> DataFrame:
-    ctx = with_track_context(states)
-    return _emit(ctx, signal_gap_hit(F.col("_gap"), rules))
+    """Signal gaps from one row per (aircraft, snapshot time).
+
+    Only the first report of a snapshot time (in track order) can follow a
+    silence; later reports at the same time have a gap of 0.  That first report
+    is picked with a partial aggregate, which collapses even a very large
+    snapshot group map-side, and the gap comes from a window over the
+    aircraft's distinct snapshot times.
+    """
+    cols = states.columns
+    order_key = F.struct(
+        F.col("api_timestamp"), instant_of_text(F.col("ingested_at")).alias("_ingested"),
+        *[F.col(c) for c in cols if c not in ("api_timestamp", "ingested_at")],
+        F.col("ingested_at"),
+    )
+    keyed = states.withColumns({"_k": F.coalesce(F.col("icao24"), F.lit("")), "_knull": F.col("icao24").isNull()})
+    firsts = keyed.groupBy(*_KEY, "api_timestamp").agg(F.min(order_key).alias("_r"))
+    track = Window.partitionBy(*_KEY).orderBy("api_timestamp")
+    gapped = firsts.withColumn("_gap", F.col("api_timestamp") - F.lag("api_timestamp").over(track)).select(
+        "_gap", *[F.col("_r").getField(c).alias(c) for c in cols]
+    )
+    return _emit(gapped, signal_gap_hit(F.col("_gap"), rules))
 
 
 def single_report_anomalies(states: DataFrame, rules: AnomalyRules = ANOMALIES) -> DataFrame:
