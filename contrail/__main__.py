@@ -17,11 +17,16 @@ from contrail.session import build_session
 
 
 def _job_names() -> list[str]:
-    return sorted(
-        name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
-        if not name.startswith("_") and fn.__module__ == jobs.__name__
-        and list(inspect.signature(fn).parameters)[:2] == ["spark", "tables_dir"]
-    )
+    names = []
+    for name, fn in inspect.getmembers(jobs, inspect.isfunction):
+        if name.startswith("_") or fn.__module__ != jobs.__name__:
+            continue
+        params = list(inspect.signature(fn).parameters.values())
+        if [p.name for p in params[:2]] == ["spark", "tables_dir"] and all(
+            p.default is not inspect.Parameter.empty for p in params[2:]
+        ):
+            names.append(name)
+    return sorted(names)
 
 
 def main(argv: list[str] | None = None) -> None:
