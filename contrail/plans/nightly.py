@@ -9,6 +9,7 @@ version until the new one is complete.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from contrail.operators.anomalies import detect_anomalies
 from contrail.operators.merge import assert_unique_keys, merge_by_key
 from contrail.operators.segments import reconstruct_flights
 from contrail.schemas import CONGESTION_KEYS, FLIGHT_COLUMNS
-from contrail.sources.tables import checkpoint_root, commit_table, read_table, table_exists
+from contrail.sources.tables import commit_table, read_table, remove_own_folder, stage, table_exists
 
 
 @dataclass(frozen=True)
@@ -64,16 +65,6 @@ def replay_run_time(states: DataFrame) -> dt.datetime:
     return dt.datetime(day.year, day.month, day.day, 2, 0, 0, tzinfo=dt.timezone.utc)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the cluster's checkpoint folder.
-
-    Used where a result feeds several actions (a check and a write), so it is
-    computed once, and a lost executor does not force a recompute from bronze.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def run_silver(states: DataFrame, airports: DataFrame, flights_root: str,
                existing: DataFrame | None = None) -> DataFrame:
     """Rebuild flights from bronze and merge them into the silver flights table.
@@ -83,17 +74,20 @@ def run_silver(states: DataFrame, airports: DataFrame, flights_root: str,
     version; a missing table is created, partitioned by flight_date.
     """
     quality.enforce_schema(states)
-    rebuilt = materialize(reconstruct_flights(states, airports))
-    assert_unique_keys(rebuilt, ["flight_id"], "rebuilt flights")
     spark = states.sparkSession
+    # The rebuilt flights feed a key check and the merge: stage them once on
+    # shared storage so neither recomputes them from bronze.
+    rebuilt, staged_at = stage(reconstruct_flights(states, airports), flights_root, f"rebuilt-{uuid.uuid4().hex}")
+    assert_unique_keys(rebuilt, ["flight_id"], "rebuilt flights")
     if existing is not None:
         target = existing.select(*FLIGHT_COLUMNS)
     elif table_exists(spark, flights_root):
         target = read_table(spark, flights_root).select(*FLIGHT_COLUMNS)
     else:
         target = rebuilt.limit(0)
-    merged = merge_by_key(target, rebuilt, ["flight_id"])
+    merged = merge_by_key(target, rebuilt.select(*FLIGHT_COLUMNS), ["flight_id"])
     commit_table(merged, flights_root, ["flight_date"])
+    remove_own_folder(spark, staged_at)
     return read_table(spark, flights_root).select(*FLIGHT_COLUMNS)
 
 

@@ -73,6 +73,19 @@ def current_version_path(spark: SparkSession, root: str) -> str | None:
     return f"{root.rstrip('/')}/v{committed[-1]:06d}"
 
 
+def stage(df: DataFrame, root: str, name: str) -> tuple[DataFrame, str]:
+    """Write ``df`` to a hidden staging folder under ``root`` and read it back.
+
+    Cuts lineage on shared storage: later actions read the staged files instead
+    of recomputing, and a lost executor does not send the job back to its
+    inputs.  Returns the staged DataFrame and its folder, which the caller
+    removes with ``remove_own_folder`` once it is no longer needed.
+    """
+    path = f"{root.rstrip('/')}/_staging/{name}"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path), path
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder the caller created earlier in the same run.
 

@@ -25,7 +25,7 @@ from contrail.config import CONGESTION, CongestionLevels
 from contrail.operators.merge import merge_by_key
 from contrail.operators.rollups import airborne_cells, congestion_level
 from contrail.schemas import CONGESTION_COLUMNS, CONGESTION_KEYS
-from contrail.sources.tables import path_exists, remove_own_folder
+from contrail.sources.tables import path_exists, remove_own_folder, stage
 from contrail.streaming.sources import apply_trigger
 
 PAIR_KEYS = CONGESTION_KEYS + ["icao24"]
@@ -72,9 +72,7 @@ def _upsert_batch(pairs_path: str, cells_path: str, levels: CongestionLevels):
         # replaces, and the staged copy is read twice (pairs and cells).  The
         # staging folder is hidden from readers and removed once both writes
         # have committed; a replayed batch rewrites it from scratch.
-        staging = f"{pairs_path.rstrip('/')}/_staging/batch={int(batch_id)}"
-        merged.write.mode("overwrite").parquet(staging)
-        staged = spark.read.parquet(staging)
+        staged, staging = stage(merged, pairs_path, f"batch-{int(batch_id)}")
         _overwrite_partitions(staged, pairs_path)
         _overwrite_partitions(cells_from_pairs(staged, levels), cells_path)
         remove_own_folder(spark, staging)
