@@ -15,6 +15,20 @@ PIPELINE_CONF = {
 }
 
 
+# Starting point for large clusters (hundreds of executors, tens of TB of
+# bronze).  Shuffles start wide and adaptive execution coalesces them to about
+# 256 MB per task; Parquet scans split at 256 MB; a shuffle partition five times
+# the median and above 512 MB counts as skewed and is split in joins.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+}
+
+
 def build_session(app_name: str = "contrail", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Get or create a session with the pipeline's settings applied.
