@@ -98,7 +98,7 @@ def test_gap_rule_needs_airborne_report_after_the_gap(spark):
 
 
 def _brute_force(rows):
-    """Reference semantics: one sort of each track, previous row by position."""
+    """The rules as defined: one sort of each track, previous row by position."""
     import math
 
     from contrail.schemas import BRONZE_COLUMNS
