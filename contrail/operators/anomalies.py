@@ -9,16 +9,17 @@ Previous-report context without one task per aircraft
 -----------------------------------------------------
 A transponder address shared by many vehicles can hold a large share of all
 reports, several per snapshot.  A window partitioned by icao24 alone would put
-that whole track in one task.  Instead the track is cut at snapshot times:
-
-1. a window over (icao24, api_timestamp) orders the reports of one snapshot
-   and gives in-snapshot predecessors;
-2. one summary row per (icao24, api_timestamp) carries the snapshot's last
-   usable altitude; a window over these summaries, partitioned by icao24,
-   gives the previous snapshot's time and the last usable altitude before it.
-   Summaries per aircraft are bounded by the number of snapshot times, however
-   many reports share the address;
-3. summaries join back on (icao24, api_timestamp), an equi-join.
+that whole track in one task.  Instead the track is cut into units of one
+snapshot time and one ingest instant (the first two keys of the track order),
+so replayed copies of a snapshot fall into separate units:
+
+1. a window over (icao24, api_timestamp, ingest instant) orders the reports of
+   one unit and gives in-unit predecessors;
+2. one summary row per unit carries its last usable altitude; a window over
+   these summaries, partitioned by icao24, gives the previous unit's time and
+   the last usable altitude before it.  Summaries per aircraft are bounded by
+   its snapshot times and replays, however many reports share the address;
+3. summaries join back on the unit key, an equi-join.
 
 The result equals a single window over the whole track.
 """
@@ -31,7 +32,6 @@ from pyspark.sql import functions as F
 from contrail.config import ANOMALIES, AnomalyRules
 from contrail.functions.clock import instant_of_text, utc_date_of
 from contrail.functions.text import number_text
-from contrail.operators.states import bronze_order
 from contrail.schemas import ANOMALY_COLUMNS, STORED_ANOMALY_COLUMNS
 
 # Emergency transponder codes and the text each anomaly carries.
@@ -43,6 +43,7 @@ EMERGENCY_SQUAWKS = {
 DASH = "—"  # em dash used in every detail message
 
 _KEY = ["_k", "_knull"]  # icao24 with null as its own value, usable as join key
+_LONG_MIN = -9_223_372_036_854_775_808
 
 
 def _hit(kind: str, severity: Column | str, detail: Column) -> Column:
@@ -117,41 +118,49 @@ def with_track_context(states: DataFrame) -> DataFrame:
     ``_prev_alt``: altitude of the closest earlier report with a usable
     (non-null, non-NaN) altitude; ``_gap``: seconds since the preceding report,
     0 for a repeat of the same snapshot time, null on a track's first report.
+
+    The track is cut into units of one snapshot time and one ingest instant,
+    the first two keys of the track order, so replayed copies of a snapshot
+    land in separate units.
     """
     cols = states.columns
     usable_alt = F.when(_finite("baro_altitude"), F.col("baro_altitude"))
+    # Ingest instant as a non-null key; unreadable instants sort first, as in the track order.
+    ingest_key = F.coalesce(F.unix_micros(instant_of_text(F.col("ingested_at"))), F.lit(_LONG_MIN))
     keyed = states.withColumns(
         {"_k": F.coalesce(F.col("icao24"), F.lit("")), "_knull": F.col("icao24").isNull(),
-         "_alt": usable_alt}
+         "_ing": ingest_key, "_alt": usable_alt}
     )
-    in_snapshot = Window.partitionBy(*_KEY, "api_timestamp").orderBy(*bronze_order(cols))
-    before = in_snapshot.rowsBetween(Window.unboundedPreceding, -1)
-    whole = in_snapshot.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    unit = [*_KEY, "api_timestamp", "_ing"]
+    rest = [F.col(c).asc_nulls_first() for c in cols if c not in ("api_timestamp", "ingested_at")]
+    in_unit = Window.partitionBy(*unit).orderBy(*rest)
+    before = in_unit.rowsBetween(Window.unboundedPreceding, -1)
+    whole = in_unit.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     local = keyed.withColumns(
         {
-            "_rn": F.row_number().over(in_snapshot),
+            "_rn": F.row_number().over(in_unit),
             "_prev_alt_local": F.last("_alt", ignorenulls=True).over(before),
-            "_snap_last_alt": F.last("_alt", ignorenulls=True).over(whole),
+            "_unit_last_alt": F.last("_alt", ignorenulls=True).over(whole),
         }
     )
-    track = Window.partitionBy(*_KEY).orderBy("api_timestamp")
-    snapshots = (
+    track = Window.partitionBy(*_KEY).orderBy("api_timestamp", "_ing")
+    units = (
         local.where(F.col("_rn") == 1)
-        .select(*_KEY, "api_timestamp", "_snap_last_alt")
+        .select(*unit, "_unit_last_alt")
         .withColumns(
             {
                 "_prev_ts": F.lag("api_timestamp").over(track),
-                "_prev_alt_snap": F.last("_snap_last_alt", ignorenulls=True).over(
+                "_prev_alt_unit": F.last("_unit_last_alt", ignorenulls=True).over(
                     track.rowsBetween(Window.unboundedPreceding, -1)
                 ),
             }
         )
-        .drop("_snap_last_alt")
+        .drop("_unit_last_alt")
     )
-    joined = local.join(snapshots, [*_KEY, "api_timestamp"], "left")
+    joined = local.join(units, unit, "left")
     return joined.withColumns(
         {
-            "_prev_alt": F.coalesce(F.col("_prev_alt_local"), F.col("_prev_alt_snap")),
+            "_prev_alt": F.coalesce(F.col("_prev_alt_local"), F.col("_prev_alt_unit")),
             "_gap": F.when(F.col("_rn") == 1, F.col("api_timestamp") - F.col("_prev_ts")).otherwise(F.lit(0).cast("long")),
         }
     )

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from contrail.functions.clock import instant_of_text
 from contrail.functions.geo import is_finite_coordinate
-from contrail.schemas import BRONZE_COLUMNS
 
 def is_located() -> Column:
     """Latitude and longitude both present and not NaN."""
@@ -78,18 +77,3 @@ def clean_states(states: DataFrame) -> DataFrame:
     itself because it is not on the window's partition key.
     """
     return dedupe_states(drop_unlocated(states))
-
-
-def bronze_order(columns: list[str] | None = None) -> list[Column]:
-    """Total order of raw reports within an aircraft's track.
-
-    Event time, then ingest instant, then every other column ascending with
-    nulls first, so equal event times still have one fixed order.
-    """
-    columns = columns or BRONZE_COLUMNS
-    rest = [c for c in columns if c not in ("api_timestamp", "ingested_at")]
-    return [
-        F.col("api_timestamp").asc_nulls_first(),
-        instant_of_text(F.col("ingested_at")).asc_nulls_first(),
-        *[F.col(c).asc_nulls_first() for c in rest],
-    ]
