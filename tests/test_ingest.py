@@ -133,3 +133,23 @@ def test_ingest_restart_between_landings_is_exactly_once(spark, tmp_path, sf001)
     want = parse_snapshots(snapshots).select(*core)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
+
+
+def test_alert_stream_restart_between_landings_is_exactly_once(spark, tmp_path, sf001):
+    states = read_input(spark, sf001, "live_states")
+    cutoff = dt.date(2026, 3, 10)
+    landing, out, ckpt = str(tmp_path / "landing"), str(tmp_path / "alerts"), str(tmp_path / "ck")
+    states.where(F.col("ingest_date") < F.lit(cutoff)).write.mode("append").parquet(landing)
+
+    def run():
+        src = stream_files(spark, landing, BRONZE_SCHEMA, max_files_per_trigger=1)
+        alerts.alert_stream(src, out, ckpt, available_now=True).awaitTermination()
+
+    run()
+    states.where(F.col("ingest_date") >= F.lit(cutoff)).write.mode("append").parquet(landing)
+    run()
+    run()
+    got = spark.read.parquet(out).select(*A.ANOMALY_COLUMNS)
+    want = A.single_report_anomalies(states)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0
