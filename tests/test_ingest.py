@@ -153,3 +153,9 @@ def test_alert_stream_restart_between_landings_is_exactly_once(spark, tmp_path,
     want = A.single_report_anomalies(states)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
+
+
+def test_malformed_elements_do_not_void_the_body(spark):
+    body = json.dumps({"time": 5, "states": [_state(), 42, "x", None, {"a": 1}, _state(s0="4ca1b3")]})
+    out = parse_snapshots(_bodies(spark, [body])).orderBy("state_index").collect()
+    assert [(r.state_index, r.icao24) for r in out] == [(0, "4ca1b2"), (5, "4ca1b3")]
