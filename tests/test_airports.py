@@ -57,3 +57,16 @@ def test_lookup_equals_brute_force_everywhere(spark):
         best = min(((_dist(la, lo, a, b), o, c) for c, a, b, o in airports))
         want = best[2] if best[0] <= 50.0 else None
         assert got[i] == want, (la, lo, got[i], want)
+
+
+def test_positions_are_distinct_with_signed_zero_merged(spark):
+    from rows import state, states_df
+
+    from contrail.operators.airports import state_nearest_airport
+
+    rows = [state(latitude=0.0, longitude=-0.0), state(latitude=-0.0, longitude=0.0), state(latitude=0.0, longitude=0.0),
+            state(latitude=None), state(latitude=float("nan"))]
+    airports = spark.createDataFrame([("ZERO", 0.1, 0.1, 1)], "icao string, lat double, lon double, ordinal int")
+    out = state_nearest_airport(states_df(spark, rows), airports).collect()
+    assert len(out) == 1 and out[0].airport_icao == "ZERO"
+    assert abs(out[0].distance_km - 15.72) < 0.05

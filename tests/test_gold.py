@@ -70,10 +70,11 @@ def test_congestion_levels(spark):
     assert out == {10: "LOW", 20: "MEDIUM", 30: "MEDIUM", 40: "HIGH", None: "LOW"}
 
 
-def test_approximate_congestion_stays_within_bound(spark, data_root):
+@pytest.mark.parametrize("folder", ["sf0.1", "odd"])
+def test_approximate_congestion_stays_within_bound(spark, data_root, folder):
     from contrail.sources.tables import read_input
 
-    states = read_input(spark, f"{data_root}/sf0.1", "live_states")
+    states = read_input(spark, f"{data_root}/{folder}", "live_states")
     keys = ["hour_date", "ingest_hour", "grid_lat", "grid_lon"]
     exact = R.airspace_congestion(states).alias("e")
     approx = R.approx_airspace_congestion(states).alias("a")
