@@ -7,10 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm import mixing, near_duplicates, quality, records
+from contrail.llm import decontamination, html_text, licenses, mixing, near_duplicates, quality, records, token_counts, top_k
 from contrail.sources.tables import read_input
 
 
+def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every licence notice in the corpus, with its licence family."""
+    return licenses.scan_licences(read_input(spark, tables_dir, "documents"))
+
+
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words a weighted mix of all sources takes of each document."""
     return mixing.words_taken(read_input(spark, tables_dir, "documents"))
@@ -23,6 +28,17 @@ def tokenized_records(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     return index.select("doc_id", "start", "n_tokens", "ids_crc32", "file", "offset", "length")
 
 
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The benchmark items that documents hold, also with other numbers or names."""
+    return decontamination.find_leaks(read_input(spark, tables_dir, "documents"), read_input(spark, tables_dir, "benchmark"))
+
+
+def unigram_token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Words and unigram tokens of every document."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return token_counts.count_tokens(read_input(spark, tables_dir, "documents"), path)
+
+
 def quality_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document, by a vote of labelled documents that resemble it."""
     documents = read_input(spark, tables_dir, "documents")
@@ -34,3 +50,14 @@ def quality_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to, and which document of it stays."""
     return near_duplicates.near_duplicates(read_input(spark, tables_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.extract_text(read_input(spark, tables_dir, "pages"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best matches, by exact inner product over the whole table, of every vector whose id is divisible by 50."""
+    vectors = read_input(spark, tables_dir, "embeddings")
+    return top_k.top_k(vectors, F.col("vec_id") % 50 == 0)
