@@ -55,8 +55,7 @@ def preference_pairs(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
     split = F.array_position(F.transform("turns", lambda t: t["in_chosen"] & t["in_rejected"]), F.lit(False)).cast("int")
     pairs = pairs.withColumn("prompt_turns", F.when(split == 0, F.size("turns")).otherwise(split - 1))
     rest = F.slice("turns", F.col("prompt_turns") + 1, F.greatest(F.size("turns"), F.lit(1)))
-    for side in ("chosen", "rejected"):
-        pairs = pairs.withColumn(f"{side}_turns", F.filter(rest, lambda t, side=side: t[f"in_{side}"]))
+    pairs = pairs.withColumn("chosen_turns", F.filter(rest, lambda t: t["in_chosen"])).withColumn("rejected_turns", F.filter(rest, lambda t: t["in_rejected"]))
     return pairs.select(
         "conv_id", "prompt_turns", _rendered(F.slice("turns", F.lit(1), F.col("prompt_turns"))).alias("prompt"),
         *[c for side in ("chosen", "rejected") for c in (_rendered(F.col(f"{side}_turns")).alias(side), _trained(F.col(f"{side}_turns")).alias(f"{side}_trained"))],
