@@ -11,15 +11,17 @@ that classes with long common prefixes stand side by side:
 
 1. Each class is compared with its nearest neighbours in every order, as long
    as they share the first few hashes.  In a small region of an order that is
-   everyone; in a crowded one the order goes deeper, and its nearest
-   neighbours are those with the longest common prefix.
-2. Candidates are confirmed on their full sets, and links joined to components.
-3. In crowded regions, classes that are still apart from the region's largest
-   component are compared with all others there.  So a crowd hides no link:
-   two classes that share a region of any order end up compared or connected.
-
-With 16 orders and regions of 4 shared hashes, two sets at the similarity
-limit of 0.85 miss all common regions about once in 100,000 times.
+   everyone.
+2. A crowded region goes deeper: what shares still more hashes with more than
+   its neighbours belongs to a crowd.  The members of a crowd are compared in
+   blocks, whose exact overlaps one task works out at once, and which give a
+   component for each member instead of pairs.
+3. The other candidates are confirmed on their full sets, and all links joined
+   to components.
+
+With 16 orders, two sets at the similarity limit of 0.85 miss all common
+regions of 4 hashes about once in 100,000 times, and those of a crowd, which
+share 6 hashes, once in 2,000.
 """
 
 from __future__ import annotations
@@ -41,14 +43,18 @@ from contrail.llm.workspace import Workspace, send_package
 @dataclass(frozen=True)
 class ForestParams:
     """Shingles of ``words`` words, linked from ``min_percent`` percent of overlap.  The forest has ``trees``
-    orders of ``depth`` hashes; regions share ``region_depth`` of them, and ``neighbours`` are compared on each side."""
+    orders of ``depth`` hashes; regions share ``region_depth`` of them, crowds ``crowd_depth``, and ``neighbours`` are
+    compared on each side.  A crowd's blocks hold about ``block_members`` classes and ``block_shingles`` shingles."""
 
     words: int = 5
     min_percent: int = 85
     trees: int = 16
-    depth: int = 12
+    depth: int = 6
     region_depth: int = 4
+    crowd_depth: int = 6
     neighbours: int = 3
+    block_members: int = 768
+    block_shingles: int = 1 << 19
 
 
 def shingles(text: str | None, words: int) -> np.ndarray:
@@ -98,7 +104,7 @@ def _sketch(params: ForestParams):
 
 
 def _neighbours(params: ForestParams):
-    """From rows sorted by (tree, hashes): pairs of near neighbours, and the rows that had more than those in their region."""
+    """From rows sorted by (tree, hashes): pairs of near neighbours, and the members of regions too crowded for that."""
     reach = params.neighbours
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,14 +113,15 @@ def _neighbours(params: ForestParams):
             if not batch.num_rows:
                 continue
             hashes = np.frombuffer(b"".join(batch.column("hashes").to_pylist()), ">u4").reshape(batch.num_rows, -1)
-            region = np.column_stack([batch.column("tree").to_numpy(), hashes[:, :params.region_depth]]).astype(np.int64)
+            region = np.column_stack([batch.column("tree").to_numpy(), hashes[:, :params.crowd_depth]]).astype(np.int64)
             rows = (region, batch.column("id").to_numpy(), batch.column("size").to_numpy())
             new = 0 if held is None else len(held[1])
             region, ids, sizes = rows if held is None else tuple(np.concatenate(x) for x in zip(held, rows, strict=True))
             a, b, crowded = [], [], np.zeros(len(ids), bool)
             for step in range(1, reach + 2):
                 later = np.arange(max(step, new), len(ids))
-                later = later[(region[later] == region[later - step]).all(axis=1)]
+                shared = params.region_depth if step <= reach else params.crowd_depth
+                later = later[(region[later, :shared + 1] == region[later - step, :shared + 1]).all(axis=1)]
                 if step > reach:
                     crowded[later] = crowded[later - step] = True
                     break
@@ -125,7 +132,7 @@ def _neighbours(params: ForestParams):
             crowd = np.flatnonzero(crowded)
             keys = [hashlib.blake2b(r.tobytes(), digest_size=8).digest() for r in region[crowd]]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([left, ids[crowd]])), pa.array(np.concatenate([right, sizes[crowd]])), pa.array([None] * len(left) + keys, pa.binary())],
+                [pa.array(np.concatenate([left, ids[crowd]])), pa.array(np.concatenate([right, ids[crowd]])), pa.array([None] * len(left) + keys, pa.binary())],
                 ["a", "b", "region"],
             )
             held = (region[-reach - 1:], ids[-reach - 1:], sizes[-reach - 1:])
@@ -133,8 +140,8 @@ def _neighbours(params: ForestParams):
     return pairs
 
 
-def _confirmed(pairs: DataFrame, documents: DataFrame, params: ForestParams, work: Workspace, name: str) -> DataFrame:
-    """The pairs (a, b) whose full sets overlap enough."""
+def _full_sets(documents: DataFrame, wanted: DataFrame, params: ForestParams) -> DataFrame:
+    """The shingle sets (id, shingles) of the ``wanted`` ids."""
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 1024):
@@ -142,36 +149,66 @@ def _confirmed(pairs: DataFrame, documents: DataFrame, params: ForestParams, wor
                 found = [shingles(x, params.words).view(np.int64) for x in part.column("text").to_pylist()]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(found, pa.list_(pa.int64()))], ["id", "shingles"])
 
-    pairs = work.keep(pairs, f"{name}-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("wanted")).distinct()
     texts = documents.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("wanted"), "left_semi")
-    sets = work.keep(texts.mapInArrow(full_sets, "id long, shingles array<long>"), f"{name}-sets")
+    return texts.mapInArrow(full_sets, "id long, shingles array<long>")
+
+
+def _linked_pairs(pairs: DataFrame, sets: DataFrame, params: ForestParams) -> DataFrame:
+    """The pairs (a, b) whose full sets overlap enough."""
     joined = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a")
     joined = joined.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b")
     common = F.size(F.array_intersect("left", "right"))
     sized = joined.select("a", "b", common.alias("common"), (F.size("left") + F.size("right")).alias("sizes"))
-    links = sized.where(100 * F.col("common") >= params.min_percent * (F.col("sizes") - F.col("common")))
-    links = work.keep(links.select("a", "b").distinct(), f"{name}-links")
-    work.drop(f"{name}-sets")
-    work.drop(f"{name}-pairs")
-    return links
-
-
-def _apart(crowds: DataFrame, components: DataFrame, params: ForestParams) -> DataFrame:
-    """Pairs of a crowded region in which one side is outside the region's largest component, and the other is elsewhere again."""
-    labelled = crowds.join(components, crowds["id"] == components["node"], "left")
-    labelled = labelled.select("region", "id", "size", F.coalesce("component", "id").alias("component"))
-    shares = labelled.groupBy("region", "component").agg(F.count("*").alias("members"))
-    by_region = shares.groupBy("region").agg(F.max(F.struct("members", "component")).alias("top"), F.count("*").alias("parts"))
-    torn = by_region.where("parts > 1").select(F.col("region").alias("torn"), F.col("top.component").alias("largest"))
-    members = labelled.join(torn, F.col("region") == F.col("torn")).drop("torn")
-    few = members.where("component <> largest").select("region", *[F.col(x).alias(f"few_{x}") for x in ("id", "size", "component")])
-    apart = few.join(members, "region").where(
-        # Of two that are both outside the largest, the smaller id looks up the other.
-        (F.col("few_component") != F.col("component")) & ((F.col("component") == F.col("largest")) | (F.col("few_id") < F.col("id")))
-        & (100 * F.least("few_size", "size") >= params.min_percent * F.greatest("few_size", "size"))
-    )
-    return apart.select(F.least("few_id", "id").alias("a"), F.greatest("few_id", "id").alias("b")).distinct()
+    return sized.where(100 * F.col("common") >= params.min_percent * (F.col("sizes") - F.col("common"))).select("a", "b")
+
+
+def linked_in_block(ids: np.ndarray, sets: pa.ListArray, min_percent: int) -> np.ndarray:
+    """For each set, the smallest id that links within the block connect it with."""
+    order = np.argsort(ids, kind="stable")
+    ids, sets = ids[order], sets.take(pa.array(order))
+    sizes = sets.value_lengths().to_numpy()
+    _, shingle, holders = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(ids)), sizes)
+    # Only shingles that several sets hold can be common; they are counted some thousand at a time.
+    shared = holders > 1
+    number = np.cumsum(shared) - 1
+    owner, shingle = owner[shared[shingle]], number[shingle[shared[shingle]]]
+    by_shingle = np.argsort(shingle, kind="stable")
+    owner, shingle = owner[by_shingle], shingle[by_shingle]
+    common = np.zeros((len(ids), len(ids)), np.float32)
+    for first in range(0, int(shared.sum()), 4096):
+        a, b = np.searchsorted(shingle, (first, first + 4096))
+        holds = np.zeros((len(ids), 4096), np.float32)
+        holds[owner[a:b], shingle[a:b] - first] = 1
+        common += holds @ holds.T
+    linked = 100 * common.astype(np.int64) >= min_percent * (sizes[:, None] + sizes - common.astype(np.int64))
+    np.fill_diagonal(linked, True)
+    lowest = np.arange(len(ids))
+    while True:
+        reached = np.where(linked, lowest, len(ids)).min(axis=1)
+        reached = reached[reached]
+        if (reached == lowest).all():
+            break
+        lowest = reached
+    found = np.empty_like(ids)
+    found[order] = ids[lowest]
+    return found
+
+
+def _linked_in_crowds(members: DataFrame, sets: DataFrame, params: ForestParams) -> DataFrame:
+    """Links (a, b) between the members (id, size, crowd) of each crowd, every two of which meet in some block."""
+    def link(rows: pa.Table) -> pa.Table:
+        ids = rows.column("id").to_numpy()
+        low = linked_in_block(ids, rows.column("shingles").combine_chunks(), params.min_percent)
+        return pa.table({"a": low[low < ids], "b": ids[low < ids]})
+
+    parts = F.greatest(F.ceil(F.count("*") / params.block_members), F.ceil(F.sum("size") / params.block_shingles))
+    crowds = members.groupBy(F.col("crowd").alias("of")).agg(parts.cast("int").alias("parts"))
+    dealt = members.join(crowds, F.col("crowd") == F.col("of")).withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
+    # Parts meet in pairs, so a member goes to as many blocks as its crowd has parts.
+    met = dealt.select("id", "crowd", "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+    blocks = met.join(sets, "id").groupBy("crowd", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+    return blocks.applyInArrow(link, "a long, b long")
 
 
 def near_duplicates(documents: DataFrame, params: ForestParams = ForestParams()) -> DataFrame:
@@ -194,15 +231,24 @@ def near_duplicates(documents: DataFrame, params: ForestParams = ForestParams())
     forest = forest.select("tree", F.expr(f"substring(signature, tree * {width} + 1, {width})").alias("hashes"), "id", "size")
     ordered = forest.repartitionByRange("tree", "hashes", "id").sortWithinPartitions("tree", "hashes", "id")
     found = work.keep(ordered.mapInArrow(_neighbours(params), "a long, b long, region binary"), "found")
+    regions = found.where("region IS NOT NULL").select("region", F.col("a").alias("id")).distinct()
+    nearest = regions.groupBy(F.col("region").alias("same")).agg(F.min("id").alias("least"))
+    together = regions.join(nearest, F.col("region") == F.col("same")).select(F.col("id").alias("a"), F.col("least").alias("b"))
+    crowds = connected_components(together, work, "crowd")
+    crowds = crowds.unionByName(crowds.select(F.col("component").alias("node"), "component").distinct())
+    sizes = classes.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"))
+    members = work.keep(sizes.join(crowds, F.col("id") == F.col("node")).select("id", "size", F.col("component").alias("crowd")), "members")
+
     pairs = found.where("region IS NULL AND a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    crowds = found.where("region IS NOT NULL").select("region", F.col("a").alias("id"), F.col("b").alias("size")).distinct()
-
-    links = _confirmed(pairs, texts, params, work, "near")
-    components = connected_components(links, work, "near-component")
-    more = _confirmed(_apart(crowds, components, params), texts, params, work, "apart")
-    if not more.isEmpty():
-        joined = components.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more)
-        components = connected_components(joined, work, "component")
+    for end in ("a", "b"):
+        pairs = pairs.join(members.select(F.col("id").alias(end), F.col("crowd").alias(f"crowd_{end}")), end, "left")
+    pairs = work.keep(pairs.where("crowd_a IS NULL OR crowd_b IS NULL OR crowd_a <> crowd_b").select("a", "b"), "pairs")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("wanted")).unionByName(members.select(F.col("id").alias("wanted"))).distinct()
+    sets = work.keep(_full_sets(texts, wanted, params), "sets")
+    links = work.keep(_linked_pairs(pairs, sets, params).unionByName(_linked_in_crowds(members, sets, params)), "links")
+    components = connected_components(links, work, "component")
+    for name in ("found", "sets", "pairs"):
+        work.drop(name)
 
     named = classes.select(F.col("set_key").alias("key"), F.col("doc_id").alias("class_id"))
     named = named.join(components, F.col("class_id") == F.col("node"), "left").select("key", F.coalesce("component", "class_id").alias("of_class"))
