@@ -23,7 +23,7 @@ NUMBER, UNIT, NAME = "0", "ǂ", "ǀ"
 _NUMBERS = r"[0-9]+(?:[.,:/][0-9]+)*"
 #: Units that may follow a number.
 _UNITS = (
-    r"0 ?(?:km|cm|mm|m|kg|mg|g|lb|oz|l|ml|h|min|s|ms|mph|kW|W|V|Hz|kB|MB|GB|euros|dollars|cents|miles|feet|inches|"
+    r"(?i)0 ?(?:km|cm|mm|m|kg|mg|g|lb|oz|l|ml|h|min|s|ms|mph|kW|W|V|Hz|kB|MB|GB|euros|dollars|cents|miles|feet|inches|"
     r"hours|minutes|seconds|days|weeks|months|years)(?![\p{L}\p{N}])"
 )
 #: A capitalised word behind a lower-case one; the first word of a sentence is no name.

@@ -149,7 +149,8 @@ def _full_sets(documents: DataFrame, wanted: DataFrame, params: ForestParams) ->
                 found = [shingles(x, params.words).view(np.int64) for x in part.column("text").to_pylist()]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(found, pa.list_(pa.int64()))], ["id", "shingles"])
 
-    texts = documents.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("wanted"), "left_semi")
+    # A merge join at every size: what a small corpus needs then tells what a large one will.
+    texts = documents.select("doc_id", "text").join(wanted.hint("merge"), F.col("doc_id") == F.col("wanted"), "left_semi")
     return texts.mapInArrow(full_sets, "id long, shingles array<long>")
 
 
