@@ -18,6 +18,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from contrail.operators import anomalies as anom
 from contrail.operators import marts, quality, rollups, states as st
@@ -26,11 +27,11 @@ from contrail.operators.airports import state_nearest_airport as nearest_airport
 from contrail.plans import nightly
 from contrail.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, CONGESTION_COLUMNS, SNAPSHOT_SCHEMA
 from contrail.sources.snapshots import parse_snapshots as parse_snapshot_rows
-from contrail.sources.tables import checkpoint_root, commit_table, read_input, read_table, work_root
+from contrail.sources.tables import checkpoint_root, commit_table, read_input, read_table, read_written, work_root
 from contrail.streaming import alerts as live_alerts
 from contrail.streaming import congestion as live_congestion
 from contrail.streaming import ingest as live_ingest
-from contrail.streaming.sources import stream_files
+from contrail.streaming.sources import stream_table
 
 
 def _run_id() -> str:
@@ -318,7 +319,7 @@ def _run_stream(query) -> None:
 def stream_ingest_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the landed snapshots into a bronze table and return what was appended."""
     root, checkpoint = _stream_run(spark, "stream_ingest_snapshots")
-    bodies = stream_files(spark, tables_dir, SNAPSHOT_SCHEMA, "snapshots.parquet")
+    bodies = stream_table(spark, tables_dir, "snapshots", SNAPSHOT_SCHEMA)
     q = live_ingest.ingest_stream(bodies, f"{root}/live_states", checkpoint, available_now=True)
     _run_stream(q)
     return spark.read.schema(BRONZE_SCHEMA).parquet(f"{root}/live_states").select(*BRONZE_COLUMNS)
@@ -327,30 +328,37 @@ def stream_ingest_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_batch_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the live ingest over the landed snapshots and report rows appended per micro-batch."""
     root, checkpoint = _stream_run(spark, "ingest_batch_metrics")
-    bodies = stream_files(spark, tables_dir, SNAPSHOT_SCHEMA, "snapshots.parquet", max_files_per_trigger=1)
-    q = live_ingest.ingest_stream(bodies, f"{root}/live_states", checkpoint, available_now=True)
-    _run_stream(q)
-    return spark.createDataFrame(live_ingest.ingest_metrics(q),
-                                 "batch_id long, bodies_read long, rows_ingested long")
+    bodies = stream_table(spark, tables_dir, "snapshots", SNAPSHOT_SCHEMA, max_files_per_trigger=1)
+    counts = live_ingest.BatchCounts(spark, f"{root}/batches")
+    spark.streams.addListener(counts)
+    try:
+        q = live_ingest.ingest_stream(bodies, f"{root}/live_states", checkpoint, available_now=True)
+        _run_stream(q)
+        counts.ended.wait(60)
+    finally:
+        spark.streams.removeListener(counts)
+    batches = read_written(spark, counts.path, T.StructType.fromDDL(counts.SCHEMA)).where(F.col("run_id") == str(q.runId))
+    return batches.select("batch_id", "bodies_read", "rows_ingested").distinct()
 
 
 def stream_anomaly_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream bronze reports through the single-report rules into an alerts table."""
     root, checkpoint = _stream_run(spark, "stream_anomaly_alerts")
-    reports = stream_files(spark, tables_dir, BRONZE_SCHEMA, "live_states.parquet")
+    reports = stream_table(spark, tables_dir, "live_states", BRONZE_SCHEMA)
     q = live_alerts.alert_stream(reports, f"{root}/alerts", checkpoint, available_now=True)
     _run_stream(q)
-    return spark.read.parquet(f"{root}/alerts").select(*anom.ANOMALY_COLUMNS)
+    return read_written(spark, f"{root}/alerts", anom.single_report_anomalies(reports).schema).select(*anom.ANOMALY_COLUMNS)
 
 
 def stream_live_congestion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream bronze reports into the live congestion table and return its final cells."""
     root, checkpoint = _stream_run(spark, "stream_live_congestion")
-    reports = stream_files(spark, tables_dir, BRONZE_SCHEMA, "live_states.parquet")
+    reports = stream_table(spark, tables_dir, "live_states", BRONZE_SCHEMA)
     q = live_congestion.live_congestion_stream(
         reports, f"{root}/cell_aircraft", f"{root}/airspace_congestion", checkpoint, available_now=True)
     _run_stream(q)
-    return spark.read.parquet(f"{root}/airspace_congestion").select(*CONGESTION_COLUMNS)
+    cells = live_congestion.cells_from_pairs(live_congestion.cell_aircraft_totals(_states(spark, tables_dir)))
+    return read_written(spark, f"{root}/airspace_congestion", cells.schema).select(*CONGESTION_COLUMNS)
 
 
 # ---------------------------------------------------------------- checks

@@ -92,7 +92,8 @@ def run_silver(states: DataFrame, airports: DataFrame, flights_root: str,
 
 
 def run_anomalies(states: DataFrame, anomalies_root: str, detected_at: dt.datetime) -> DataFrame:
-    """Detect anomalies over raw bronze and replace the anomalies table whole."""
+    """Detect anomalies over raw bronze and replace the anomalies table whole; a wrong bronze schema stops it."""
+    quality.enforce_schema(states)
     found = detect_anomalies(states, F.lit(detected_at).cast("timestamp"))
     commit_table(found, anomalies_root, ["detection_date"])
     return read_table(states.sparkSession, anomalies_root).select(*found.columns)

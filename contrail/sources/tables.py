@@ -86,6 +86,12 @@ def stage(df: DataFrame, root: str, name: str) -> tuple[DataFrame, str]:
     return df.sparkSession.read.parquet(path), path
 
 
+def staged_before(spark: SparkSession, root: str, name: str) -> tuple[DataFrame, str] | None:
+    """What an earlier try of the same step staged in full under ``name``, if it did."""
+    path = f"{root.rstrip('/')}/_staging/{name}"
+    return (spark.read.parquet(path), path) if path_exists(spark, f"{path}/_SUCCESS") else None
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder the caller created earlier in the same run.
 
@@ -102,6 +108,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath, _ = _fs_and_path(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def read_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """What a job has written to ``path``; no rows if it had nothing to write."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
 def table_exists(spark: SparkSession, root: str) -> bool:
     return current_version_path(spark, root) is not None
 
@@ -127,11 +145,23 @@ def commit_table(df: DataFrame, root: str, partition_by: Sequence[str] = (),
         known = _versions(spark, root)
         version = (known[-1][0] + 1) if known else 1
     path = f"{root.rstrip('/')}/v{version:06d}"
-    writer = df.write.mode("overwrite")
+    write_partitioned(df, path, partition_by)
+    if partition_by and spark.read.schema(df.schema).parquet(path).isEmpty():
+        # No rows make no partitions and so no files; one empty file keeps the columns.
+        spark.createDataFrame([], df.schema).coalesce(1).write.mode("overwrite").parquet(path)
+    return path
+
+
+def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str) -> None:
+    """Overwrite ``path``, with the rows of a partition gathered first.
+
+    Each partition then gets one file, or several if it is large, rather than
+    one from every task.
+    """
+    writer = (df.hint("rebalance", *partition_by) if partition_by else df).write.mode("overwrite").options(**options)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return path
 
 
 def replace_table(df: DataFrame, root: str, partition_by: Sequence[str] = ()) -> DataFrame:

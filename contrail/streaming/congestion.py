@@ -3,20 +3,24 @@
 Exact distinct counts cannot be a streaming aggregate, so the stream keeps
 state per (cell, aircraft): running sums and counts of altitude and speed.  In
 update mode each micro-batch emits the changed (cell, aircraft) totals.  The
-batch sink then rewrites only the hour_date partitions the batch touched: it
-merges the changed totals into those partitions of the pair table and
-recomputes the same partitions of the cell table.  The work per batch follows
-the batch, not the size of the tables.
+batch sink then rewrites only the hours the batch touched: it merges the
+changed totals into those partitions of the pair table and recomputes the same
+partitions of the cell table.  The work per batch follows the size of these
+hours, not that of the tables.
 
 State is keyed by aircraft as well as cell, so a crowded cell is spread over
 many keys.  With no late-data cut-off defined, a late report updates its cell
 whatever its lateness, and state is kept for every pair.  The merge carries
-full running totals, so a replayed batch rewrites the same rows: a restart
-neither loses nor double-counts a report.
+full running totals, and a batch that stopped while it was published is
+published again from its staged copy: a restart neither loses nor
+double-counts a report.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,10 +29,11 @@ from contrail.config import CONGESTION, CongestionLevels
 from contrail.operators.merge import merge_by_key
 from contrail.operators.rollups import airborne_cells, congestion_level
 from contrail.schemas import CONGESTION_COLUMNS, CONGESTION_KEYS
-from contrail.sources.tables import path_exists, remove_own_folder, stage
+from contrail.sources.tables import path_exists, remove_own_folder, stage, staged_before, write_partitioned
 from contrail.streaming.sources import apply_trigger
 
 PAIR_KEYS = CONGESTION_KEYS + ["icao24"]
+PARTITIONS = ["hour_date", "ingest_hour"]
 
 
 def cell_aircraft_totals(states: DataFrame) -> DataFrame:
@@ -52,30 +57,33 @@ def cells_from_pairs(pairs: DataFrame, levels: CongestionLevels = CONGESTION) ->
 
 
 def _overwrite_partitions(df: DataFrame, path: str) -> None:
-    """Replace only the hour_date partitions present in ``df``."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("hour_date").parquet(path))
+    """Replace only the (hour_date, ingest_hour) partitions present in ``df``."""
+    write_partitioned(df, path, PARTITIONS, partitionOverwriteMode="dynamic")
 
 
 def _upsert_batch(pairs_path: str, cells_path: str, levels: CongestionLevels):
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        # The dates one micro-batch touches: a handful, bounded by its time span.
-        dates = [r[0] for r in batch.select("hour_date").distinct().collect()]
-        if not dates:
+        spark, name = batch.sparkSession, f"batch-{int(batch_id)}"
+        # The hours one micro-batch touches: a handful, bounded by its time span.
+        # This also evaluates a replayed batch, without which its state isn't kept.
+        hours = [tuple(r) for r in batch.select(*PARTITIONS).distinct().collect()]
+        if not hours:
             return
-        previous = None
-        if path_exists(spark, pairs_path):
-            previous = spark.read.parquet(pairs_path).where(F.col("hour_date").isin(dates))
-        merged = batch if previous is None else merge_by_key(previous.select(*batch.columns), batch, PAIR_KEYS)
-        # Stage the merged partitions first: the merge reads the partitions it
-        # replaces, and the staged copy is read twice (pairs and cells).  The
-        # staging folder is hidden from readers and removed once both writes
-        # have committed; a replayed batch rewrites it from scratch.
-        staged, staging = stage(merged, pairs_path, f"batch-{int(batch_id)}")
-        _overwrite_partitions(staged, pairs_path)
-        _overwrite_partitions(cells_from_pairs(staged, levels), cells_path)
-        remove_own_folder(spark, staging)
+        # The merged hours are staged before any is replaced.  If an earlier try
+        # stopped while it replaced them, hours may be missing from the tables,
+        # but its staged copy is whole and only has to be published again.
+        staged = staged_before(spark, pairs_path, name)
+        if staged is None:
+            merged = batch
+            if path_exists(spark, pairs_path):
+                touched = reduce(or_, [(F.col("hour_date") == day) & (F.col("ingest_hour") == hour) for day, hour in hours])
+                previous = spark.read.schema(batch.schema).parquet(pairs_path).where(touched)
+                merged = merge_by_key(previous.select(*batch.columns), batch, PAIR_KEYS)
+            staged = stage(merged, pairs_path, name)
+        rows, folder = staged
+        _overwrite_partitions(rows, pairs_path)
+        _overwrite_partitions(cells_from_pairs(rows, levels), cells_path)
+        remove_own_folder(spark, folder)
 
     return upsert
 

@@ -9,9 +9,11 @@ body landed twice under two ids is two inputs and contributes twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import threading
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from contrail.schemas import BRONZE_COLUMNS
 from contrail.sources.snapshots import parse_payloads
@@ -39,6 +41,34 @@ def ingest_stream(bodies: DataFrame, bronze_path: str, checkpoint: str,
     return apply_trigger(writer, every, available_now).start()
 
 
+class BatchCounts(StreamingQueryListener):
+    """Appends the counts of every ingest micro-batch to a Parquet table as the batch ends.
+
+    A query's own progress list forgets all but its latest batches.
+    """
+
+    SCHEMA = "run_id string, batch_id long, bodies_read long, rows_ingested long"
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path, self.ended = spark, path, threading.Event()
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        progress = event.progress
+        observed = (progress.observedMetrics or {}).get(METRICS_NAME)
+        if observed is not None:
+            row = (str(progress.runId), int(progress.batchId), int(progress.numInputRows), int(observed["rows"]))
+            self.spark.createDataFrame([row], self.SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        self.ended.set()
+
+
 def ingest_metrics(query: StreamingQuery) -> list[tuple[int, int, int]]:
     """(batch_id, bodies read, reports appended) for every batch the query reported."""
     out = []
