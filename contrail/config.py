@@ -44,6 +44,31 @@ class AnomalyRules:
     gap_max_s: int = 3600
 
 
+@dataclass(frozen=True)
+class IncidentRules:
+    quiet_s: int = 600  # a repeat later than this is a new incident
+
+
+@dataclass(frozen=True)
+class TurnaroundRules:
+    seen_s: int = 600  # how close to a ground stay the aircraft must be seen in the air
+
+
+@dataclass(frozen=True)
+class SeparationMinima:
+    """Two aircraft conflict below both distances."""
+
+    max_km: float = 9.26  # 5 nautical miles
+    max_m: float = 300.0
+    encounter_gap_s: int = 60  # conflicts further apart are separate encounters
+
+
+@dataclass(frozen=True)
+class PunctualityRules:
+    on_time_min: float = 15.0  # a flight is on time up to this delay
+    match_s: int = 12 * 3600  # how far from its plan a flight may depart
+
+
 @dataclass(frozen=True)
 class CongestionLevels:
     high: int = 50  # aircraft_count above this is HIGH
@@ -83,6 +108,10 @@ class TrackLayout:
 SEGMENTS = SegmentRules()
 AIRPORTS = AirportMatch()
 ANOMALIES = AnomalyRules()
+INCIDENTS = IncidentRules()
+TURNAROUNDS = TurnaroundRules()
+SEPARATION = SeparationMinima()
+PUNCTUALITY = PunctualityRules()
 CONGESTION = CongestionLevels()
 CARRIERS = CarrierRules()
 MARTS = MartRules()

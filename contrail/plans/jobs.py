@@ -20,13 +20,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from contrail.operators import anomalies as anom
+from contrail.operators import airport_ops, anomalies as anom
 from contrail.operators import marts, quality, rollups, states as st
 from contrail.operators import segments as seg
 from contrail.operators.airports import state_nearest_airport as nearest_airport_of_positions
+from contrail.operators.incidents import anomaly_incidents as incidents_of
+from contrail.operators.separation import separation_losses as losses_of
+from contrail.operators.turnarounds import turnarounds as turnarounds_of
 from contrail.plans import nightly
 from contrail.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, CONGESTION_COLUMNS, SNAPSHOT_SCHEMA
 from contrail.sources.snapshots import parse_snapshots as parse_snapshot_rows
+from contrail.sources.snapshots import rejected_snapshots
 from contrail.sources.tables import checkpoint_root, commit_table, read_input, read_table, read_written, work_root
 from contrail.streaming import alerts as live_alerts
 from contrail.streaming import congestion as live_congestion
@@ -148,6 +152,18 @@ def mart_anomaly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summary
 
 
+def anomaly_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated anomalies of an aircraft merged into incidents; stops on a bronze schema mismatch."""
+    states = _states(spark, tables_dir)
+    quality.enforce_schema(states)
+    return incidents_of(anom.find_anomalies(states))
+
+
+def separation_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encounters in which two airborne aircraft came closer than the separation minima."""
+    return losses_of(read_input(spark, tables_dir, "terminal_states"))
+
+
 # ---------------------------------------------------------------- reports and flights
 
 def dedupe_states(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -212,6 +228,24 @@ def aircraft_daily_utilization(spark: SparkSession, tables_dir: str) -> DataFram
     return rollups.aircraft_daily_utilization(_flight_log(spark, tables_dir))
 
 
+def turnarounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time on the ground between a landing and the next take-off from the same airport."""
+    return turnarounds_of(_states(spark, tables_dir), _airports(spark, tables_dir))
+
+
+def on_time_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delays and on-time rates per airport, carrier and direction, against the timetable."""
+    return airport_ops.on_time_performance(_flight_log(spark, tables_dir), read_input(spark, tables_dir, "timetable"))
+
+
+def airport_ops_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Movements, turnarounds and nearby anomalies per airport and day; stops on a bronze schema mismatch."""
+    states, airports = _states(spark, tables_dir), _airports(spark, tables_dir)
+    quality.enforce_schema(states)
+    stats = rollups.daily_airport_stats(seg.reconstruct_flights(states, airports))
+    return airport_ops.airport_ops_report(stats, turnarounds_of(states, airports), anom.find_anomalies(states), airports)
+
+
 # ---------------------------------------------------------------- gold and marts
 
 def daily_airport_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -310,6 +344,13 @@ def parse_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_snapshot_rows(read_input(spark, tables_dir, "snapshots"))
 
 
+def quarantine_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every feed body and state array that ingest skips to a quarantine table, with the reason."""
+    root = _run_root(spark, "quarantine_snapshots")
+    commit_table(rejected_snapshots(read_input(spark, tables_dir, "snapshots")), f"{root}/quarantine")
+    return read_table(spark, f"{root}/quarantine")
+
+
 def _run_stream(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
