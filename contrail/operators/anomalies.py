@@ -9,17 +9,15 @@ Previous-report context without one task per aircraft
 -----------------------------------------------------
 A transponder address shared by many vehicles can hold a large share of all
 reports, several per snapshot.  A window partitioned by icao24 alone would put
-that whole track in one task.  Instead the track is cut into units of one
-snapshot time and one ingest instant (the first two keys of the track order),
-so replayed copies of a snapshot fall into separate units:
-
-1. a window over (icao24, api_timestamp, ingest instant) orders the reports of
-   one unit and gives in-unit predecessors;
-2. one summary row per unit carries its last usable altitude; a window over
-   these summaries, partitioned by icao24, gives the previous unit's time and
-   the last usable altitude before it.  Summaries per aircraft are bounded by
-   its snapshot times and replays, however many reports share the address;
-3. summaries join back on the unit key, an equi-join.
+that whole track in one task.  Instead the track is cut into time pieces:
+
+1. a window over (icao24, piece) orders the reports of one piece and gives
+   predecessors inside it;
+2. one summary row per piece carries its last time and last usable altitude; a
+   window over these summaries, partitioned by icao24, gives what came before
+   the piece.  An aircraft has as many summaries as pieces, however many
+   reports share the address;
+3. summaries join back on the piece, an equi-join.
 
 The result equals a single window over the whole track.
 """
@@ -29,7 +27,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from contrail.config import ANOMALIES, AnomalyRules
+from contrail.config import ANOMALIES, TRACKS, AnomalyRules, TrackLayout
 from contrail.functions.clock import instant_of_text, utc_date_of
 from contrail.functions.text import number_text
 from contrail.schemas import ANOMALY_COLUMNS, STORED_ANOMALY_COLUMNS
@@ -43,7 +41,6 @@ EMERGENCY_SQUAWKS = {
 DASH = "—"  # em dash used in every detail message
 
 _KEY = ["_k", "_knull"]  # icao24 with null as its own value, usable as join key
-_LONG_MIN = -9_223_372_036_854_775_808
 
 
 def _hit(kind: str, severity: Column | str, detail: Column) -> Column:
@@ -112,56 +109,42 @@ def signal_gap_hit(gap: Column, rules: AnomalyRules = ANOMALIES) -> Column:
     return F.when(fires, _hit("SIGNAL_GAP", "MEDIUM", detail))
 
 
-def with_track_context(states: DataFrame) -> DataFrame:
+def with_track_context(states: DataFrame, layout: TrackLayout = TRACKS) -> DataFrame:
     """Add ``_prev_alt`` and ``_gap`` from each report's predecessor on its track.
 
     ``_prev_alt``: altitude of the closest earlier report with a usable
     (non-null, non-NaN) altitude; ``_gap``: seconds since the preceding report,
     0 for a repeat of the same snapshot time, null on a track's first report.
-
-    The track is cut into units of one snapshot time and one ingest instant,
-    the first two keys of the track order, so replayed copies of a snapshot
-    land in separate units.
     """
-    cols = states.columns
     usable_alt = F.when(_finite("baro_altitude"), F.col("baro_altitude"))
-    # Ingest instant as a non-null key; unreadable instants sort first, as in the track order.
-    ingest_key = F.coalesce(F.unix_micros(instant_of_text(F.col("ingested_at"))), F.lit(_LONG_MIN))
+    # Non-nullable keys, so that both sides of the join can share one shuffle.
+    piece = F.coalesce(F.floor(F.col("api_timestamp") / F.lit(layout.piece_s)), F.lit(0).cast("bigint"))
     keyed = states.withColumns(
-        {"_k": F.coalesce(F.col("icao24"), F.lit("")), "_knull": F.col("icao24").isNull(),
-         "_ing": ingest_key, "_alt": usable_alt}
+        {"_k": F.coalesce(F.col("icao24"), F.lit("")), "_knull": F.col("icao24").isNull(), "_piece": piece, "_alt": usable_alt}
     )
-    unit = [*_KEY, "api_timestamp", "_ing"]
-    rest = [F.col(c).asc_nulls_first() for c in cols if c not in ("api_timestamp", "ingested_at")]
-    in_unit = Window.partitionBy(*unit).orderBy(*rest)
-    before = in_unit.rowsBetween(Window.unboundedPreceding, -1)
-    whole = in_unit.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rest = [F.col(c).asc_nulls_first() for c in states.columns if c not in ("api_timestamp", "ingested_at")]
+    in_piece = Window.partitionBy(*_KEY, "_piece").orderBy("api_timestamp", instant_of_text(F.col("ingested_at")).asc_nulls_first(), *rest)
+    before = in_piece.rowsBetween(Window.unboundedPreceding, -1)
+    whole = in_piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     local = keyed.withColumns(
         {
-            "_rn": F.row_number().over(in_unit),
+            "_rn": F.row_number().over(in_piece),
+            "_prev_ts_local": F.lag("api_timestamp").over(in_piece),
             "_prev_alt_local": F.last("_alt", ignorenulls=True).over(before),
-            "_unit_last_alt": F.last("_alt", ignorenulls=True).over(whole),
+            "_last_ts": F.last("api_timestamp").over(whole),
+            "_last_alt": F.last("_alt", ignorenulls=True).over(whole),
         }
     )
-    track = Window.partitionBy(*_KEY).orderBy("api_timestamp", "_ing")
-    units = (
-        local.where(F.col("_rn") == 1)
-        .select(*unit, "_unit_last_alt")
-        .withColumns(
-            {
-                "_prev_ts": F.lag("api_timestamp").over(track),
-                "_prev_alt_unit": F.last("_unit_last_alt", ignorenulls=True).over(
-                    track.rowsBetween(Window.unboundedPreceding, -1)
-                ),
-            }
-        )
-        .drop("_unit_last_alt")
+    track = Window.partitionBy(*_KEY).orderBy("_piece")
+    pieces = local.where(F.col("_rn") == 1).select(
+        *_KEY, "_piece",
+        F.lag("_last_ts").over(track).alias("_prev_ts_piece"),
+        F.last("_last_alt", ignorenulls=True).over(track.rowsBetween(Window.unboundedPreceding, -1)).alias("_prev_alt_piece"),
     )
-    joined = local.join(units, unit, "left")
-    return joined.withColumns(
+    return local.join(pieces, [*_KEY, "_piece"], "left").withColumns(
         {
-            "_prev_alt": F.coalesce(F.col("_prev_alt_local"), F.col("_prev_alt_unit")),
-            "_gap": F.when(F.col("_rn") == 1, F.col("api_timestamp") - F.col("_prev_ts")).otherwise(F.lit(0).cast("long")),
+            "_prev_alt": F.coalesce("_prev_alt_local", "_prev_alt_piece"),
+            "_gap": F.col("api_timestamp") - F.coalesce("_prev_ts_local", "_prev_ts_piece"),
         }
     )
 
@@ -191,27 +174,7 @@ def rapid_altitude_drops(states: DataFrame, rules: AnomalyRules = ANOMALIES) ->
 
 
 def signal_gaps(states: DataFrame, rules: AnomalyRules = ANOMALIES) -> DataFrame:
-    """Signal gaps from one row per (aircraft, snapshot time).
-
-    Only the first report of a snapshot time (in track order) can follow a
-    silence; later reports at the same time have a gap of 0.  That first report
-    is picked with a partial aggregate, which collapses even a very large
-    snapshot group map-side, and the gap comes from a window over the
-    aircraft's distinct snapshot times.
-    """
-    cols = states.columns
-    order_key = F.struct(
-        F.col("api_timestamp"), instant_of_text(F.col("ingested_at")).alias("_ingested"),
-        *[F.col(c) for c in cols if c not in ("api_timestamp", "ingested_at")],
-        F.col("ingested_at"),
-    )
-    keyed = states.withColumns({"_k": F.coalesce(F.col("icao24"), F.lit("")), "_knull": F.col("icao24").isNull()})
-    firsts = keyed.groupBy(*_KEY, "api_timestamp").agg(F.min(order_key).alias("_r"))
-    track = Window.partitionBy(*_KEY).orderBy("api_timestamp")
-    gapped = firsts.withColumn("_gap", F.col("api_timestamp") - F.lag("api_timestamp").over(track)).select(
-        "_gap", *[F.col("_r").getField(c).alias(c) for c in cols]
-    )
-    return _emit(gapped, signal_gap_hit(F.col("_gap"), rules))
+    return _emit(with_track_context(states), signal_gap_hit(F.col("_gap"), rules))
 
 
 def single_report_anomalies(states: DataFrame, rules: AnomalyRules = ANOMALIES) -> DataFrame:

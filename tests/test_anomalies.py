@@ -6,6 +6,7 @@ import random
 
 from rows import state, states_df, track
 
+from contrail.config import TrackLayout
 from contrail.operators import anomalies as A
 
 
@@ -187,3 +188,17 @@ def test_detection_stamp(spark):
     assert out[0].detection_date == dt.date(2026, 3, 22)
     assert list(out[0].asDict()) == ["icao24", "callsign", "latitude", "longitude", "baro_altitude", "api_timestamp",
                                      "anomaly_type", "anomaly_severity", "detail", "detected_at", "detection_date"]
+
+
+def test_piece_width_changes_no_result(spark, sf001):
+    """The widest piece holds whole tracks, so it is one sorted pass over each."""
+    states = spark.read.parquet(f"{sf001}/live_states.parquet")
+
+    def context(piece_s):
+        found = A.with_track_context(states, TrackLayout(piece_s=piece_s))
+        return found.groupBy("icao24", "api_timestamp", "ingested_at", "_prev_alt", "_gap").count()
+
+    whole = context(1 << 40)
+    assert whole.where("_gap > 0").count() > 0
+    for piece_s in (60, 3600):
+        assert context(piece_s).exceptAll(whole).isEmpty() and whole.exceptAll(context(piece_s)).isEmpty()
