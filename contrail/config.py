@@ -63,6 +63,14 @@ class SeparationMinima:
     encounter_gap_s: int = 60  # conflicts further apart are separate encounters
 
 
+@dataclass(frozen=True)
+class HoldingRules:
+    leg_s: int = 240  # longest straight leg inside a holding pattern
+    silence_s: int = 60  # a longer silence hides turns
+    least_turn: float = 3.0  # degrees between reports; less is flying straight
+    max_speed: float = 400.0  # m/s; a faster move is another vehicle
+
+
 @dataclass(frozen=True)
 class PunctualityRules:
     on_time_min: float = 15.0  # a flight is on time up to this delay
@@ -111,6 +119,7 @@ ANOMALIES = AnomalyRules()
 INCIDENTS = IncidentRules()
 TURNAROUNDS = TurnaroundRules()
 SEPARATION = SeparationMinima()
+HOLDING = HoldingRules()
 PUNCTUALITY = PunctualityRules()
 CONGESTION = CongestionLevels()
 CARRIERS = CarrierRules()

@@ -24,6 +24,7 @@ from contrail.operators import airport_ops, anomalies as anom
 from contrail.operators import marts, quality, rollups, states as st
 from contrail.operators import segments as seg
 from contrail.operators.airports import state_nearest_airport as nearest_airport_of_positions
+from contrail.operators.holding import holding_loops as loops_of
 from contrail.operators.incidents import anomaly_incidents as incidents_of
 from contrail.operators.separation import separation_losses as losses_of
 from contrail.operators.turnarounds import turnarounds as turnarounds_of
@@ -164,6 +165,11 @@ def separation_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return losses_of(read_input(spark, tables_dir, "terminal_states"))
 
 
+def holding_loops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Aircraft that circle near an airport, from the fast terminal-area feed."""
+    return loops_of(read_input(spark, tables_dir, "terminal_states"), _airports(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- reports and flights
 
 def dedupe_states(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import math
 from collections import defaultdict
 
 from contrail.operators.airport_ops import on_time_performance
+from contrail.operators.holding import holding_loops
 from contrail.operators.incidents import anomaly_incidents
 from contrail.operators.separation import separation_losses
 from contrail.operators.states import clean_states
@@ -145,3 +146,14 @@ def test_airport_report_adds_up(spark, sf001):
     assert sum(r.num_arrivals for r in report) == flights.where("dest_airport IS NOT NULL").count()
     assert sum(r.turnarounds for r in report) == jobs.turnarounds(spark, sf001).count()
     assert all((r.avg_ground_minutes is None) == (r.turnarounds == 0) and r.critical_anomalies <= r.anomalies for r in report)
+
+
+def test_only_a_full_circle_near_an_airport_is_a_loop(spark):
+    airports = spark.createDataFrame([("EGLL", 51.4775, -0.4614, 1)], "icao string, lat double, lon double, ordinal int")
+    hold = [0, 60, 120, 180, 180, 180, 180, 240, 300, 0, 0, 0]
+    tracks = {"circle": [*hold, *hold], "direct": [90] * 24, "weaves": [0, 90, 180, 90] * 6, "remote": [*hold, *hold]}
+    rows = [r for name, headings in tracks.items() for r in track(
+        name, 3000, [{"true_track": float(h), "latitude": 10.0 if name == "remote" else 51.4775} for h in headings], step=20)]
+    rows += track("silent", 3000, [{"true_track": float(h), "at": 3000 + 20 * i + 300 * (i > 5)} for i, h in enumerate(hold)])
+    found = holding_loops(states_df(spark, rows + rows), airports).collect()
+    assert [(r.icao24, r.airport_icao, r.direction, r.loops) for r in found] == [("circle", "EGLL", "right", 2)]
