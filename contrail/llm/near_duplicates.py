@@ -32,13 +32,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from contrail.llm.components import connected_components
 from contrail.llm.workspace import Workspace, send_package
 
+#: Size of the map that keeps most unwanted texts out of a shuffle: 8 MB, whatever the corpus.
+_FILTER_BITS = 1 << 26
+
 
 @dataclass(frozen=True)
 class ForestParams:
@@ -140,6 +143,23 @@ def _neighbours(params: ForestParams):
     return pairs
 
 
+def _mostly_wanted(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The texts of all ``wanted`` ids and of few others, told apart before any text is shuffled.
+
+    The ids set bits in a map of ``_FILTER_BITS``, whose pages of 4 KB are
+    broadcast.  The fuller the map, the more other texts pass.
+    """
+    def slot(column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(_FILTER_BITS))
+
+    pages = wanted.select(slot("wanted").alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("page"))
+    pages = pages.agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
+    position = F.bitmap_bit_position(slot("doc_id"))
+    byte = F.conv(F.hex(F.substring("bits", F.floor(position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    is_set = F.getbit(byte, (position % 8).cast("int")) == 1
+    return texts.join(F.broadcast(pages), (F.bitmap_bucket_number(slot("doc_id")) == F.col("page")) & is_set, "left_semi")
+
+
 def _full_sets(documents: DataFrame, wanted: DataFrame, params: ForestParams) -> DataFrame:
     """The shingle sets (id, shingles) of the ``wanted`` ids."""
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,7 +169,7 @@ def _full_sets(documents: DataFrame, wanted: DataFrame, params: ForestParams) ->
                 found = [shingles(x, params.words).view(np.int64) for x in part.column("text").to_pylist()]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(found, pa.list_(pa.int64()))], ["id", "shingles"])
 
-    texts = documents.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("wanted"), "left_semi")
+    texts = _mostly_wanted(documents.select("doc_id", "text"), wanted).join(wanted, F.col("doc_id") == F.col("wanted"), "left_semi")
     return texts.mapInArrow(full_sets, "id long, shingles array<long>")
 
 
@@ -244,6 +264,7 @@ def near_duplicates(documents: DataFrame, params: ForestParams = ForestParams())
         pairs = pairs.join(members.select(F.col("id").alias(end), F.col("crowd").alias(f"crowd_{end}")), end, "left")
     pairs = work.keep(pairs.where("crowd_a IS NULL OR crowd_b IS NULL OR crowd_a <> crowd_b").select("a", "b"), "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("wanted")).unionByName(members.select(F.col("id").alias("wanted"))).distinct()
+    wanted = work.keep(wanted, "wanted")
     sets = work.keep(_full_sets(texts, wanted, params), "sets")
     links = work.keep(_linked_pairs(pairs, sets, params).unionByName(_linked_in_crowds(members, sets, params)), "links")
     components = connected_components(links, work, "component")

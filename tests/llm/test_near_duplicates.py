@@ -8,7 +8,7 @@ import pytest
 from corpus import documents, words
 
 from contrail.llm.components import connected_components
-from contrail.llm.near_duplicates import ForestParams, near_duplicates, one_of_each
+from contrail.llm.near_duplicates import ForestParams, _mostly_wanted, near_duplicates, one_of_each
 from contrail.llm.workspace import Workspace
 
 
@@ -69,3 +69,12 @@ def test_connected_components(spark):
     want = components({n for e in edges for n in e}, edges)
     got = connected_components(spark.createDataFrame(edges, "a long, b long"), Workspace(spark), "test")
     assert dict(map(tuple, got.collect())) == {n: c for n, c in want.items() if n != c}
+
+
+def test_filter_before_the_shuffle_passes_every_wanted_text_and_few_others(spark):
+    texts = spark.range(50_000).selectExpr("id - 25000 AS doc_id", "'x' AS text").unionByName(spark.sql("SELECT CAST(NULL AS BIGINT) AS doc_id, 'x' AS text"))
+    wanted = spark.range(-25_000, 25_000, 7).withColumnRenamed("id", "wanted")
+    passed = {row["doc_id"] for row in _mostly_wanted(texts, wanted).collect()}
+    expected = set(range(-25_000, 25_000, 7))
+    assert expected <= passed
+    assert len(passed) < 1.02 * len(expected)
