@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from contrail.llm.decontamination import without_leaks
 from contrail.llm.mixing import mixed_documents
-from contrail.llm.near_duplicates import one_of_each
+from contrail.llm.near_duplicates import ForestParams, one_of_each
 from contrail.llm.quality import keep_good
 from contrail.llm.records import tokenize_to_records
 from contrail.llm.workspace import Workspace
@@ -28,8 +28,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    return one_of_each(docs)
+    """Keep one document of each group of near-duplicates, linked from 80% of overlap; looser links need more trees."""
+    return one_of_each(docs, ForestParams(min_percent=80, trees=32))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
