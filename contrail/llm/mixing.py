@@ -1,6 +1,7 @@
 """Mixing the sources of a corpus to target weights by a low-discrepancy schedule.
 
-The mix is a sequence of slots, each holding one block of equally many words.
+The mix is a sequence of slots, each holding one block of equally many words;
+only a source's last block may be smaller, so that each source gives its target.
 Van der Corput points spread the slots of every source evenly over the whole
 sequence: slot ``k`` belongs to the source whose share of the cumulative
 weights holds the ``k``-th point.  The ``r``-th slot of a source takes the
@@ -32,7 +33,7 @@ class MixPlan:
     ``weights`` are dealt to the sources in code-point order (null last) and
     repeat.  ``share`` is the mix's size as a share of all words, and
     ``max_repeats`` how often a source may be used.  ``slots`` is the number of
-    blocks the schedule aims at; each source gets its target to within a block.
+    whole blocks the schedule aims at; each source may add a smaller one.
     """
 
     weights: Sequence[float] = (5, 2, 1)
@@ -74,8 +75,12 @@ def source_targets(sizes: DataFrame, plan: MixPlan) -> DataFrame:
     )
 
 
+def _whole_words(target: str) -> Column:
+    return F.round(target).cast("long")
+
+
 def slot_schedule(targets: DataFrame, plan: MixPlan) -> DataFrame:
-    """The slots of the mix: position, source, its block number and the block's size.
+    """The slots of the mix: position, source, its block number and the words of a whole block.
 
     The first 2^m van der Corput points are the multiples of 2^-m, and point
     ``j * 2^-m`` comes at the position whose m binary digits are those of
@@ -83,19 +88,15 @@ def slot_schedule(targets: DataFrame, plan: MixPlan) -> DataFrame:
     in blocks, and ranks its slots by position.
     """
     every, order = Window.partitionBy(), Window.orderBy(F.col("source").asc_nulls_last())
-    total = F.sum("target").over(every)
-    sized = targets.withColumn("block_words", F.greatest(F.ceil(total / plan.slots), F.lit(1)).cast("long"))
-    ends = F.sum("target").over(order.rowsBetween(Window.unboundedPreceding, 0)) / F.col("block_words")
-    starts = F.col("end") - F.col("target") / F.col("block_words")
-    digits = plan.slots.bit_length() - 1
     runs = (
-        sized.withColumn("end", ends)
-        .withColumn("first", F.greatest(F.round(starts), F.lit(0.0)).cast("long"))
-        .withColumn("last", F.least(F.round("end"), F.lit(float(1 << digits))).cast("long") - 1)
-        .where(F.col("last") >= F.col("first"))
+        targets.withColumn("block_words", F.greatest(F.ceil(F.sum("target").over(every) / plan.slots), F.lit(1)).cast("long"))
+        .withColumn("blocks", F.ceil(_whole_words("target") / F.col("block_words")))
+        .withColumn("end", F.sum("blocks").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("digits", F.length(F.bin(F.sum("blocks").over(every) - 1)))
+        .where("blocks > 0")
     )
-    points = runs.select("source", "block_words", F.explode(F.sequence("first", "last")).alias("point"))
-    position = F.conv(F.reverse(F.lpad(F.bin("point"), digits, "0")), 2, 10).cast("long") if digits else F.lit(0).cast("long")
+    points = runs.select("source", "block_words", "digits", F.explode(F.sequence(F.col("end") - F.col("blocks"), F.col("end") - 1)).alias("point"))
+    position = F.conv(F.reverse(F.lpad(F.bin("point"), F.col("digits"), F.lit("0"))), 2, 10).cast("long")
     ranked = points.withColumn("position", position)
     rank = F.row_number().over(Window.partitionBy("source").orderBy("position")) - 1
     return ranked.select("position", "source", "block_words", rank.cast("long").alias("block"))
@@ -110,8 +111,6 @@ def mix_sources(documents: DataFrame, plan: MixPlan = MixPlan()) -> tuple[DataFr
     document, on the source's ``pass_no``-th use.  ``start`` is the document's
     place on its source's line.  An empty corpus gives two empty tables.
     """
-    if plan.slots & (plan.slots - 1):
-        raise ValueError("slots must be a power of two")
     work = Workspace(documents.sparkSession)
     key = F.xxhash64("doc_id")
     sized = work.keep(
@@ -123,13 +122,13 @@ def mix_sources(documents: DataFrame, plan: MixPlan = MixPlan()) -> tuple[DataFr
     buckets = sized.groupBy("source", "bucket").agg(F.sum("size").alias("bucket_size"))
     targets = work.keep(source_targets(buckets.groupBy("source").agg(F.sum("bucket_size").alias("source_size")), plan), "targets")
     slots = work.keep(slot_schedule(targets, plan), "slots")
-    block_words = slots.groupBy("source").agg(F.max("block_words").alias("block_words"), F.count("*").alias("blocks"))
+    block_words = slots.groupBy("source").agg(F.max("block_words").alias("block_words"))
     before = F.sum("bucket_size").over(Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0))
     laid = buckets.withColumn("before", before - F.col("bucket_size"))
-    for table, columns in ((targets, ("source_size", "target")), (block_words, ("block_words", "blocks"))):
+    for table, columns in ((targets, ("source_size", "target")), (block_words, ("block_words",))):
         other = table.select(F.col("source").alias("other"), *columns)
         laid = laid.join(other, laid["source"].eqNullSafe(other["other"]), "left").drop("other")
-    laid = laid.select(F.col("source").alias("laid_source"), F.col("bucket").alias("laid_bucket"), "before", "source_size", "target", "block_words", "blocks")
+    laid = laid.select(F.col("source").alias("laid_source"), F.col("bucket").alias("laid_bucket"), "before", "source_size", "target", "block_words")
 
     inside = Window.partitionBy("source", "bucket").orderBy("shuffled", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
     placed = (
@@ -139,9 +138,9 @@ def mix_sources(documents: DataFrame, plan: MixPlan = MixPlan()) -> tuple[DataFr
     )
     passes = F.explode(F.sequence(F.lit(0), F.lit(plan.max_repeats - 1))).alias("pass_no")
     spans = (
-        placed.where("size > 0 AND blocks > 0").select("doc_id", "source", "size", "source_size", "block_words", "blocks", "start", passes)
+        placed.where("size > 0 AND block_words > 0").select("doc_id", "source", "size", "source_size", "target", "block_words", "start", passes)
         .withColumn("from_word", F.col("start") + F.col("pass_no") * F.col("source_size"))
-        .withColumn("end", F.least(F.col("from_word") + F.col("size"), F.col("blocks") * F.col("block_words")))
+        .withColumn("end", F.least(F.col("from_word") + F.col("size"), _whole_words("target")))
         .where("end > from_word")
         .withColumn("block", F.explode(F.sequence(F.expr("from_word div block_words"), F.expr("(end - 1) div block_words"))))
     )

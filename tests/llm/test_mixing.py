@@ -63,6 +63,17 @@ def test_taken_words_reach_the_targets(spark, rows):
     assert sorted(map(tuple, words_taken(docs, plan).collect())) == sorted(map(tuple, got))
 
 
+def test_small_sources_beside_large_ones_reach_their_targets(spark):
+    rows = [(i, "word " * 4000, "large") for i in range(5)] + [(100 + i, "word " * (20 + i), f"small {i}") for i in range(30)]
+    plan = MixPlan(slots=16)
+    taken, targets = defaultdict(int), {}
+    source = {r[0]: r[2] for r in rows}
+    for r in words_taken(documents(spark, rows), plan).collect():
+        taken[source[r.doc_id]] += r.taken
+        targets[source[r.doc_id]] = r.target
+    assert len(taken) == 31 and all(abs(taken[s] - targets[s]) <= 0.5 for s in taken)
+
+
 def test_mixed_documents_hold_the_taken_words(spark, rows):
     docs, plan = documents(spark, rows), MixPlan(slots=1 << 12, shuffle_buckets=4)
     mixed = mixed_documents(docs, plan)
