@@ -58,6 +58,30 @@ def test_leaks(spark):
     assert find_leaks(docs, benchmark.where("false")).count() == 0 and find_leaks(docs.where("false"), benchmark).count() == 0
 
 
+def test_leaks_with_other_names_at_the_start_of_sentences(spark):
+    apples = "Tom has 3 apples. Tom buys 5 more apples. How many apples does Tom have now?"
+    clips = "Natalia sold 48 clips in April and half as many in May."
+    capital = "What is the capital of France?"
+    texts = {
+        1: apples.replace("Tom", "Anna").replace("3", "4").replace("5", "9"),
+        2: "So it was. " + clips.replace("Natalia", "Maria").replace("48", "30"),
+        3: apples.replace("Tom buys", "Anna buys"),  # a name that no longer repeats
+        4: "Paris is the capital of France.",
+        5: clips.upper(),
+    }
+    benchmark = spark.createDataFrame([(1, apples), (2, clips), (3, capital)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r.reworded for r in find_leaks(documents(spark, list(texts.items())), benchmark).collect()}
+    assert got == {(1, 1): True, (2, 2): True}
+
+
+def test_leaks_behind_units_and_names(spark):
+    item = "Anna buys 12 apples for 3 euros each and gives 12 of them to her brother Paul before she walks 5 km back home"
+    texts = [f"It took 30 days Microsoft said. {item}", f"The click \u01c0 is a letter. {item}"]
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    got = find_leaks(documents(spark, list(enumerate(texts))), benchmark).collect()
+    assert sorted((r.doc_id, r.reworded) for r in got) == [(0, False), (1, False)]
+
+
 def test_licence_notices(spark):
     rng = random.Random(8)
     lines = {
