@@ -50,6 +50,8 @@ ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment co
 masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo promoted recommended related replies respond search share
 sharing sidebar signup social sponsor sponsored subscribe subscription teaser toolbar widget
 """.split())
+#: A name that starts so tells what a wrapper holds besides the text, as has-sidebar does.
+_HOLDS = frozenset("has no with without".split())
 
 
 @dataclass(frozen=True)
@@ -67,22 +69,36 @@ class _Block:
     text: str
     linked: int
     boilerplate: bool
+    in_named: bool  # in an article that stands in a part named as boilerplate
     article: int
 
 
+def _is_named_boilerplate(attributes: str, in_article: bool) -> bool:
+    """Whether a class, id or role says that a part is no main text."""
+    for match in _NAMED.finditer(attributes):
+        for name in (match[1] or match[2] or match[3] or "").lower().split():
+            words = re.split("[_-]+", name)
+            found = _NAMES.intersection(words)
+            wrapper = words[0] in _HOLDS or found == {"sidebar"} and words[0] == "content" or found == {"header"} and in_article
+            if found and not wrapper:
+                return True
+    return False
+
+
 def _blocks(html: str) -> Iterator[_Block]:
     """The page's blocks with text, in order."""
     pieces: list[str] = []
     linked = in_link = 0
-    open_parts: list[tuple[str, bool, int]] = []  # tag, whether boilerplate, number of the article around it
+    # Tag, whether boilerplate, whether in a part that is so by its name alone, number of the article around it.
+    open_parts: list[tuple[str, bool, bool, int]] = []
     articles = at = 0
 
     def block() -> Iterator[_Block]:
         nonlocal linked
         text = " ".join(unescape("".join(pieces)).split())
         if text:
-            _, boilerplate, article = open_parts[-1] if open_parts else ("", False, 0)
-            yield _Block(text, linked, boilerplate, article)
+            _, boilerplate, by_name, article = open_parts[-1] if open_parts else ("", False, False, 0)
+            yield _Block(text, linked, boilerplate, by_name and not boilerplate, article)
         pieces.clear()
         linked = 0
 
@@ -107,13 +123,15 @@ def _blocks(html: str) -> Iterator[_Block]:
             if depth is not None:
                 del open_parts[depth:]
             continue
-        _, inside, article = open_parts[-1] if open_parts else ("", False, 0)
+        _, inside, by_name, article = open_parts[-1] if open_parts else ("", False, False, 0)
         if tag in _ARTICLE:
+            # The name may be that of a wrapper around the whole page, unless it stands inside an article.
+            inside = inside and not (by_name and not article)
             articles += not article
             article = article or articles
-        named = () if tag in _ARTICLE or tag == "body" else (w for m in _NAMED.finditer(token["attributes"]) for w in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower()))
-        boilerplate = inside or tag in _BOILERPLATE or tag == "header" and not article or any(w in _NAMES for w in named)
-        open_parts.append((tag, boilerplate, article))
+        built = tag in _BOILERPLATE or tag == "header" and not article
+        named = tag not in _ARTICLE and tag != "body" and _is_named_boilerplate(token["attributes"], bool(article))
+        open_parts.append((tag, inside or built or named, not built and (by_name or named and not inside), article))
     pieces.append(html[at:])
     yield from block()
 
@@ -133,6 +151,10 @@ def _decide(block: _Block, rules: BlockRules) -> bool | None:
 def main_text(html: str | None, rules: BlockRules = BlockRules()) -> str:
     """The blocks of a page's main text, joined by spaces."""
     blocks = list(_blocks(html or ""))
+    if any(x.article and not x.boilerplate and not x.in_named for x in blocks):
+        # The page has its article elsewhere, so those in parts named as boilerplate are teasers.
+        for x in blocks:
+            x.boilerplate |= x.in_named
     labels = [_decide(x, rules) for x in blocks]
     # For each block, how far the last decided block before and the next one behind are, and their labels.
     nearest: list[list[tuple[int, bool]]] = [[] for _ in blocks]

@@ -27,6 +27,15 @@ def test_main_text_without_an_article():
     assert [main_text(x) for x in (None, "", "<p", "<script>a", "<!-- a", "<nav>a b</nav>")] == ["", "", "", "", "", ""]
 
 
+def test_main_text_inside_parts_named_for_the_layout():
+    article = f'<article><div class="entry-header"><h1>Title</h1></div><p>{PROSE}</p><div class="related"><p>{PROSE}</p></div></article>'
+    for name in ("content-sidebar-wrap", "has-sidebar", "social", "sidebar"):
+        assert main_text(f'<div class="{name}">{article}</div>') == f"Title {PROSE}"
+    assert main_text(f'<div class="has-sidebar"><p>{PROSE}</p><div class="sidebar"><p>{PROSE}</p></div></div>') == PROSE
+    assert main_text(f"<aside>{article}</aside>") == ""
+    assert main_text(f'{article}<div class="sidebar"><article>{PROSE}</article></div><div class="site-footer">{PROSE}</div>') == f"Title {PROSE}"
+
+
 def test_extract_text_table(spark):
     pages = spark.createDataFrame([(1, "u", f"<article>{PROSE} é</article>", "x"), (2, None, None, "y")], "page_id long, url string, html string, text string")
     assert sorted(map(tuple, extract_text(pages).collect())) == [(1, "u", f"{PROSE} é", len(PROSE) + 2), (2, None, "", 0)]
