@@ -96,6 +96,16 @@ def test_licence_notices(spark):
     assert sorted((r.doc_id, r.paragraph, r.family) for r in found) == sorted([(i, 1, f) for i, f in enumerate(lines)] + [(0, 1, "mit")])
 
 
+def test_short_licence_notices_in_long_lines(spark):
+    rng = random.Random(11)
+    notices = {"cc_by": "Licensed under CC BY 4.0.", "mit": "Released under the MIT License.", "all_rights_reserved": "All rights reserved."}
+    around = [" ".join(words(rng, 60)).capitalize() + "." for _ in range(20)]
+    rows = [(i, f"{around[i]} {notice} {around[i + 1]}") for i, notice in enumerate(notices.values())]
+    rows += [(3, " ".join([around[4], *notices.values(), around[5]]))] + [(10 + i, text) for i, text in enumerate(around)]
+    found = scan_licences(documents(spark, rows)).collect()
+    assert sorted((r.doc_id, r.family) for r in found) == sorted([*enumerate(notices), *((3, f) for f in notices)])
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_licences_of_an_empty_corpus(spark, rows):
     assert scan_licences(documents(spark, rows)).count() == 0
