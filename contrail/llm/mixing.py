@@ -167,19 +167,16 @@ def words_taken(documents: DataFrame, plan: MixPlan = MixPlan()) -> DataFrame:
 def mixed_documents(documents: DataFrame, plan: MixPlan = MixPlan()) -> DataFrame:
     """The mix as documents: one row for each use of a document, with the columns of ``documents``.
 
-    The last use of a source may end inside a document; that row keeps the
-    document's first words only, with ``n_chars``, if there is one, counted anew.
+    The target of a source may end inside a document, which is then taken whole
+    or left out, whichever is nearer; a source's first document always stays.
     """
     _, pieces = mix_sources(documents, plan)
     uses = pieces.groupBy("doc_id", "size", "source", "start", "pass_no").agg(F.sum("words").alias("used_words"))
     # Rows that share an id and a size are matched to their uses by number.
     copy = F.dense_rank().over(Window.partitionBy("doc_id", "size").orderBy("source", "start"))
-    uses = uses.select(F.struct("doc_id", "size", copy.alias("copy"), "used_words").alias("use"))
+    uses = uses.withColumn("copy", copy).where("2 * used_words >= size OR (start = 0 AND pass_no = 0)")
+    uses = uses.select(F.struct("doc_id", "size", "copy").alias("use"))
     rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.col("source").alias("from"), word_count(F.col("text")).alias("size"))
     rows = rows.withColumn("copy", F.row_number().over(Window.partitionBy("id", "size").orderBy("from")))
     mixed = rows.join(uses, F.col("id").eqNullSafe(F.col("use.doc_id")) & (F.col("size") == F.col("use.size")) & (F.col("copy") == F.col("use.copy")))
-    words = F.split("row.text", rf"(?<=[^\x20\x09-\x0D])(?={WHITE_SPACE})")
-    cut = F.col("use.used_words") < F.col("size")
-    text = F.when(cut, F.array_join(F.slice(words, F.lit(1), F.col("use.used_words").cast("int")), "")).otherwise(F.col("row.text"))
-    changed = {"text": text, "n_chars": F.when(cut, F.char_length(text)).otherwise(F.col("row.n_chars"))} if "n_chars" in documents.columns else {"text": text}
-    return mixed.select(*[changed.get(f.name, F.col(f"row.`{f.name}`")).cast(f.dataType).alias(f.name) for f in documents.schema])
+    return mixed.select("row.*")

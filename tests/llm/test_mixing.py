@@ -74,17 +74,19 @@ def test_small_sources_beside_large_ones_reach_their_targets(spark):
     assert len(taken) == 31 and all(abs(taken[s] - targets[s]) <= 0.5 for s in taken)
 
 
-def test_mixed_documents_hold_the_taken_words(spark, rows):
+def test_mixed_documents_are_whole_and_hold_the_taken_words(spark, rows):
     docs, plan = documents(spark, rows), MixPlan(slots=1 << 12, shuffle_buckets=4)
     mixed = mixed_documents(docs, plan)
     assert mixed.schema.simpleString() == docs.schema.simpleString()
     whole, got = {r[0]: r[1] for r in rows}, defaultdict(int)
     for r in mixed.collect():
-        assert whole[r.doc_id].startswith(r.text) and r.n_chars == len(r.text)
+        assert whole[r.doc_id] == r.text and r.n_chars == len(r.text)
         got[r.doc_id] += len(r.text.split())
     want = defaultdict(int)
     for r in words_taken(docs, plan).collect():
-        want[r.doc_id] += r.taken
+        # A use of which the target covers a part counts whole from half of the document on.
+        uses, rest = divmod(r.taken, r["size"] or 1)
+        want[r.doc_id] += r["size"] * (uses + (2 * rest >= r["size"]))
     assert got == {i: n for i, n in want.items() if n}
 
 
