@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm import decontamination, html_text, licenses, mixing, near_duplicates, quality, records, token_counts, top_k
+from contrail.llm import decontamination, exact_duplicates, html_text, licenses, mixing, near_duplicates, quality, records, token_counts, top_k
 from contrail.sources.tables import read_input
 
 
@@ -61,3 +61,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five best matches, by exact inner product over the whole table, of every vector whose id is divisible by 50."""
     vectors = read_input(spark, tables_dir, "embeddings")
     return top_k.top_k(vectors, F.col("vec_id") % 50 == 0)
+
+
+def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The copies of every text in the corpus, and which of them stays."""
+    return exact_duplicates.exact_duplicates(read_input(spark, tables_dir, "documents"))

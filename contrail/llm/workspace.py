@@ -37,6 +37,17 @@ class Workspace:
         remove_own_folder(self.spark, self.path(name))
 
 
+#: The most bytes of rows that a Python worker gets at once, beside one row that is larger.
+BATCH_BYTES = 8 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Hand whole texts to Python workers in small batches, unless the session asks for even smaller ones."""
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if int(spark.conf.get(key).removesuffix("b")) > BATCH_BYTES:
+        spark.conf.set(key, str(BATCH_BYTES))
+
+
 #: Applications whose executors have the package.
 _sent: set[str] = set()
 
