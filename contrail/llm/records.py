@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.llm.word_encoder import WordEncoder
-from contrail.llm.workspace import Workspace, send_package
+from contrail.llm.workspace import Workspace, bound_batches, send_package
 
 _HEAD, _CRC, _DOCUMENT = struct.Struct("<Q"), struct.Struct("<I"), struct.Struct("<Bq")
 _NO_ID = 0x80
@@ -91,6 +91,8 @@ def _encode(tokenizer_path: str, end_id: int):
                 frames = [frame(i, x + end, encoder.width) for i, x in zip(part.column("doc_id").to_pylist(), ids, strict=True)]
                 # The writer adds the line feed that ends each frame.
                 yield pa.RecordBatch.from_arrays([pa.array([x[:-1] for x in frames], pa.binary())], ["frame"])
+        # The worker goes on to other tasks; what this one no longer needs goes back to the system.
+        pa.default_memory_pool().release_unused()
 
     return encode
 
@@ -108,7 +110,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), types, strict=True)] if rows else [pa.array([], t) for t in types], names)
 
 
-def write_records(documents: DataFrame, path: str, tokenizer_path: str, end_id: int, file_text_bytes: int = 64 << 20) -> None:
+def write_records(documents: DataFrame, path: str, tokenizer_path: str, end_id: int, file_text_bytes: int = 32 << 20) -> None:
     """Encode the whole texts of ``documents`` and write them to ``path`` in ascending doc_id.
 
     Every document ends with ``end_id``.  A null text counts as empty, a null
@@ -146,6 +148,7 @@ def tokenize_to_records(documents: DataFrame, tokenizer_path: str, end_id: int)
     """
     spark, work = documents.sparkSession, Workspace(documents.sparkSession)
     send_package(spark)
+    bound_batches(spark)
     write_records(documents, work.path("records"), tokenizer_path, end_id)
     index = work.keep(index_records(spark, work.path("records")), "index")
     totals = index.groupBy(F.col("file_no").alias("no")).agg(F.sum("n_tokens").alias("tokens"))

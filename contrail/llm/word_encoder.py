@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+import sys
 from collections.abc import Sequence
 
 import numpy as np
@@ -12,6 +13,8 @@ from tokenizers import Tokenizer
 #: A word of plain letters, with at most one mark behind it.
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]?)")
 _LONGEST_HELD = 64
+#: What a dictionary takes for an entry beside its key and value.
+_ENTRY_BYTES = 100
 
 
 class WordEncoder:
@@ -19,16 +22,16 @@ class WordEncoder:
 
     Some tokenizers drop white space and lower-case, so a text's ids are those
     of its words in a row, and a word needs encoding only once.  Others encode
-    whole texts.  ``max_words`` bounds the words held; beyond it they are
+    whole texts.  The words held take up to ``max_bytes``; beyond it they are
     forgotten and encoded again when they return.
     """
 
-    def __init__(self, path: str, max_words: int = 1_000_000):
+    def __init__(self, path: str, max_bytes: int = 32 << 20):
         with open(path, encoding="utf-8") as f:
             definition = f.read()
         self.tokenizer = Tokenizer.from_str(definition)
         self.width = 2 if self.tokenizer.get_vocab_size(with_added_tokens=True) <= 1 << 16 else 4
-        self.max_words = max_words
+        self.max_bytes = max_bytes
         self.by_word = self._drops_white_space(json.loads(definition))
         self._words = _Words(self)
 
@@ -51,8 +54,6 @@ class WordEncoder:
         """The packed ids of each text, without special tokens around it."""
         if not self.by_word:
             return [self.pack(x.ids) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        if len(self._words) > self.max_words:
-            self._words.clear()
         word = self._words.__getitem__
         return [b"".join(map(word, text.replace("\n", " ").split(" "))) for text in texts]
 
@@ -64,6 +65,7 @@ class _Words(dict):
         super().__init__()
         self.encoder, self.model = encoder, encoder.tokenizer.model
         self.letters: dict[int, str] = _Letters(encoder.tokenizer)
+        self.held_bytes = 0
 
     def __missing__(self, word: str) -> bytes:
         plain = _PLAIN.fullmatch(word)
@@ -74,7 +76,12 @@ class _Words(dict):
         else:
             ids = self.encoder.pack([x.id for x in self.model.tokenize(word.translate(self.letters))])
         if len(word) <= _LONGEST_HELD:
+            size = sys.getsizeof(word) + sys.getsizeof(ids) + _ENTRY_BYTES
+            if self.held_bytes + size > self.encoder.max_bytes:
+                self.clear()
+                self.held_bytes = 0
             self[word] = ids
+            self.held_bytes += size
         return ids
 
 

@@ -12,6 +12,7 @@ from corpus import documents, words
 from tokenizers import Tokenizer
 
 from contrail.llm.records import frame, read_frame, tokenize_to_records
+from contrail.llm.word_encoder import WordEncoder
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -47,3 +48,13 @@ def test_damage_is_noticed():
 def test_empty_corpus(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     assert tokenize_to_records(documents(spark, []), path, end_id=2).count() == 0
+
+
+def test_held_words_stay_within_their_bound():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    small, large = WordEncoder(path, max_bytes=20_000), WordEncoder(path)
+    texts = [" ".join(words(random.Random(i), 400)) for i in range(5)]
+    for text in texts:
+        assert small.encode([text]) == large.encode([text])
+        assert len(small._words) <= 20_000 / 200
+    assert len(large._words) > 1500
