@@ -18,7 +18,7 @@ from contrail.llm.mixing import mixed_documents
 from contrail.llm.near_duplicates import ForestParams, one_of_each
 from contrail.llm.quality import keep_good
 from contrail.llm.records import tokenize_to_records
-from contrail.llm.workspace import Workspace
+from contrail.llm.workspace import Workspace, bound_batches
 from contrail.sources.tables import read_input
 
 
@@ -58,6 +58,7 @@ STAGES = [
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table and return what the last one returns."""
+    bound_batches(spark)
     work, docs = Workspace(spark), read_input(spark, tables_dir, "documents")
     for name, stage in STAGES:
         docs = work.keep(stage(spark, docs, tables_dir), name.replace(" ", "-"))
