@@ -26,7 +26,7 @@ class WordEncoder:
     forgotten and encoded again when they return.
     """
 
-    def __init__(self, path: str, max_bytes: int = 32 << 20):
+    def __init__(self, path: str, max_bytes: int = 128 << 20):
         with open(path, encoding="utf-8") as f:
             definition = f.read()
         self.tokenizer = Tokenizer.from_str(definition)
