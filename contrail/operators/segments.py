@@ -83,7 +83,7 @@ def _local_segments(clean: DataFrame, rules: SegmentRules, layout: TrackLayout)
     )
 
 
-def _number_partials(partial: DataFrame, rules: SegmentRules) -> DataFrame:
+def number_piece_records(partial: DataFrame, rules: SegmentRules) -> DataFrame:
     """Add ``_starts`` (does this piece-local segment start a flight) and the flight ``segment``.
 
     ``partial`` has one row per (icao24, _piece, _local_seg) with ``_first`` and
@@ -115,7 +115,7 @@ def segment_clean_states(clean: DataFrame, rules: SegmentRules = SEGMENTS,
         F.min(F.struct("api_timestamp", "on_ground")).alias("_first"),
         F.max(F.struct("api_timestamp", "on_ground")).alias("_last"),
     )
-    numbered = _number_partials(partial, rules).select(*keys, "_starts", "segment")
+    numbered = number_piece_records(partial, rules).select(*keys, "_starts", "segment")
     joined = local.join(numbered, keys, "inner")
     return joined.withColumn("is_new_flight", F.col("_flag") & F.col("_starts")).withColumn(
         "flight_id", F.concat(F.col("icao24"), F.lit("_"), F.col("segment").cast("string"))
@@ -188,21 +188,13 @@ def add_flight_airports(flights: DataFrame, airport_cells: DataFrame,
     return with_dest.drop("origin_airport_km", "dest_airport_km")
 
 
-def summarize_track_pieces(clean: DataFrame, rules: SegmentRules = SEGMENTS,
-                           layout: TrackLayout = TRACKS) -> DataFrame:
-    """Flight records built piece by piece, with no per-row join back.
+def piece_records(clean: DataFrame, rules: SegmentRules = SEGMENTS, layout: TrackLayout = TRACKS) -> DataFrame:
+    """One record per (icao24, _piece, _local_seg): first and last report, sums, counts and maxima.
 
     Inside each (aircraft, piece) the reports are cut into piece-local segments,
-    each piece's first report provisionally starting one, and each piece-local
-    segment is summarised (first and last report, sums, counts and maxima).
-    A window over these partial records, per aircraft, decides whether a
-    piece's first local segment really starts a flight (from the previous
-    partial's last report) and numbers the flights; the partials of each flight
-    are then merged.  Only the partial records cross the second exchange.
-    Equal to ``summarize_flights(segment_clean_states(clean))``.
+    each piece's first report provisionally starting one.
     """
-    local = _local_segments(clean, rules, layout)
-    partial = local.groupBy("icao24", "_piece", "_local_seg").agg(
+    return _local_segments(clean, rules, layout).groupBy("icao24", "_piece", "_local_seg").agg(
         F.min(F.struct("api_timestamp", "on_ground", "callsign", "origin_country", "latitude", "longitude")).alias("_first"),
         F.max(F.struct("api_timestamp", "on_ground", "latitude", "longitude")).alias("_last"),
         F.sum("baro_altitude").alias("_alt_sum"), F.count("baro_altitude").alias("_alt_n"),
@@ -211,40 +203,57 @@ def summarize_track_pieces(clean: DataFrame, rules: SegmentRules = SEGMENTS,
         F.max("velocity").alias("max_speed"),
         F.count(F.lit(1)).alias("_n"),
     )
-    numbered = _number_partials(partial, rules)
-    merged = numbered.groupBy("icao24", "segment").agg(
-        F.min("_first").alias("_first"), F.max("_last").alias("_last"),
-        F.try_divide(F.sum("_alt_sum"), F.sum("_alt_n")).alias("avg_altitude"),
-        F.max("max_altitude").alias("max_altitude"),
-        F.try_divide(F.sum("_spd_sum"), F.sum("_spd_n")).alias("avg_speed"),
-        F.max("max_speed").alias("max_speed"),
-        F.sum("_n").alias("state_count"),
-    )
+
+
+def flights_of_records(merged: DataFrame) -> DataFrame:
+    """Flight records from one merged piece record per (icao24, segment)."""
     return merged.select(
         F.concat(F.col("icao24"), F.lit("_"), F.col("segment").cast("string")).alias("flight_id"),
         "icao24",
         F.col("_first.callsign").alias("callsign"),
         F.col("_first.api_timestamp").alias("departure_ts"),
         F.col("_last.api_timestamp").alias("arrival_ts"),
-        "avg_altitude", "max_altitude", "avg_speed", "max_speed",
+        F.try_divide("_alt_sum", "_alt_n").alias("avg_altitude"), "max_altitude",
+        F.try_divide("_spd_sum", "_spd_n").alias("avg_speed"), "max_speed",
         F.col("_first.origin_country").alias("origin_country"),
         F.col("_first.latitude").alias("origin_lat"),
         F.col("_first.longitude").alias("origin_lon"),
         F.col("_last.latitude").alias("dest_lat"),
         F.col("_last.longitude").alias("dest_lon"),
-        "state_count",
+        F.col("_n").alias("state_count"),
     )
 
 
+def summarize_track_pieces(clean: DataFrame, rules: SegmentRules = SEGMENTS,
+                           layout: TrackLayout = TRACKS) -> DataFrame:
+    """Flight records built piece by piece, with no per-row join back.
+
+    A window over the piece records, per aircraft, decides whether a piece's
+    first local segment really starts a flight (from the previous record's last
+    report) and numbers the flights; the records of each flight are then
+    merged.  Only these records cross the second exchange.
+    Equal to ``summarize_flights(segment_clean_states(clean))``.
+    """
+    numbered = number_piece_records(piece_records(clean, rules, layout), rules)
+    return flights_of_records(numbered.groupBy("icao24", "segment").agg(
+        F.min("_first").alias("_first"), F.max("_last").alias("_last"),
+        *[F.sum(x).alias(x) for x in ("_alt_sum", "_alt_n", "_spd_sum", "_spd_n", "_n")],
+        *[F.max(x).alias(x) for x in ("max_altitude", "max_speed")],
+    ))
+
+
+def finish_flights(summary: DataFrame, airports: DataFrame, airport_rules: AirportMatch = AIRPORTS) -> DataFrame:
+    """Add times, airports and distance to flight records, in the columns of the flights table."""
+    located = add_flight_airports(add_flight_times(summary), prepare_airports(airports, airport_rules), airport_rules)
+    return add_flight_distance(located, airport_rules).select(*FLIGHT_COLUMNS)
+
+
 def flight_segments(states: DataFrame, airports: DataFrame,
                     rules: SegmentRules = SEGMENTS,
                     airport_rules: AirportMatch = AIRPORTS,
                     layout: TrackLayout = TRACKS) -> DataFrame:
     """Every segment as a flight record, before the validity filter."""
-    summary = summarize_track_pieces(clean_states(states), rules, layout)
-    timed = add_flight_times(summary)
-    located = add_flight_airports(timed, prepare_airports(airports, airport_rules), airport_rules)
-    return add_flight_distance(located, airport_rules).select(*FLIGHT_COLUMNS)
+    return finish_flights(summarize_track_pieces(clean_states(states), rules, layout), airports, airport_rules)
 
 
 def filter_valid_flights(flights: DataFrame, rules: SegmentRules = SEGMENTS) -> DataFrame:

@@ -29,6 +29,7 @@ from contrail.operators.incidents import anomaly_incidents as incidents_of
 from contrail.operators.separation import separation_losses as losses_of
 from contrail.operators.turnarounds import turnarounds as turnarounds_of
 from contrail.plans import nightly
+from contrail.plans.incremental import FlightStore
 from contrail.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, CONGESTION_COLUMNS, SNAPSHOT_SCHEMA
 from contrail.sources.snapshots import parse_snapshots as parse_snapshot_rows
 from contrail.sources.snapshots import rejected_snapshots
@@ -217,6 +218,15 @@ def reconstruct_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, f"{root}/silver_flights").select(*flights.columns)
 
 
+def incremental_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Take bronze in day by day, each run with that day's reports and the stored state; returns the flights table."""
+    states, airports = _states(spark, tables_dir), _airports(spark, tables_dir)
+    store = FlightStore(spark, _run_root(spark, "incremental_flights"))
+    for (day,) in states.select("ingest_date").distinct().orderBy("ingest_date").collect():
+        store.take_in(states.where(F.col("ingest_date") == day), airports)
+    return store.flights()
+
+
 def upsert_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild flights from bronze and merge them by flight_id into the existing flights."""
     root = _run_root(spark, "upsert_flights")

@@ -65,6 +65,20 @@ def _versions(spark: SparkSession, root: str) -> list[tuple[int, bool]]:
     return sorted(out)
 
 
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of the complete versions of a table."""
+    return [v for v, done in _versions(spark, root) if done]
+
+
+def claim_version(spark: SparkSession, root: str) -> int:
+    """The next free version number, kept from later writers even if its version is never completed."""
+    known = _versions(spark, root)
+    version = known[-1][0] + 1 if known else 1
+    fs, path, _ = _fs_and_path(spark, f"{root.rstrip('/')}/v{version:06d}")
+    fs.mkdirs(path)
+    return version
+
+
 def current_version_path(spark: SparkSession, root: str) -> str | None:
     """Path of the newest committed version of a table, or None if there is none."""
     committed = [v for v, done in _versions(spark, root) if done]
@@ -136,9 +150,7 @@ def commit_table(df: DataFrame, root: str, partition_by: Sequence[str] = (),
                  version: int | None = None) -> str:
     """Write ``df`` as the next version of the table at ``root``; returns its path.
 
-    ``version`` pins the version number, which makes a replayed write (for
-    example a streaming micro-batch run twice) rewrite the same version rather
-    than add another one.
+    ``version`` completes a version that was claimed before.
     """
     spark = df.sparkSession
     if version is None:
@@ -164,20 +176,14 @@ def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str] = ()
     writer.parquet(path)
 
 
-def replace_table(df: DataFrame, root: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the whole table with ``df`` and return the committed rows."""
-    path = commit_table(df, root, partition_by)
-    return df.sparkSession.read.parquet(path)
-
-
 def append_partitioned(df: DataFrame, path: str,
                        partition_by: Sequence[str] = ("ingest_date", "ingest_hour")) -> None:
-    """Append rows to a partitioned Parquet table (the batch path into bronze).
+    """Append rows to a partitioned Parquet table (the batch path into bronze), those of a partition gathered first.
 
     Do not mix batch appends into a folder that a streaming file sink owns:
     readers of such a folder follow the sink's commit log and would not see them.
     """
-    df.write.mode("append").partitionBy(*partition_by).parquet(path)
+    df.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
 def register_table(spark: SparkSession, name: str, root: str) -> DataFrame:
