@@ -77,6 +77,30 @@ class PunctualityRules:
     match_s: int = 12 * 3600  # how far from its plan a flight may depart
 
 
+@dataclass(frozen=True)
+class DelayRules:
+    match_s: int = 6 * 3600  # how far from its plan a flight may depart
+    turnaround_s: int = 30 * 60  # the least time on the ground between two flights
+
+
+@dataclass(frozen=True)
+class BaselineRules:
+    """What is usual in a piece of airspace, from the days before."""
+
+    days: int = 7
+    min_values: int = 50
+    spread: float = 3.0  # quartile distances outside the quartiles that are still usual
+    sketch_size: int = 1000  # keeps the quartiles' ranks within about 0.3%
+
+
+@dataclass(frozen=True)
+class VehicleRules:
+    """When a report can continue a vehicle's track."""
+
+    silence_s: int = 600
+    max_speed: float = 350.0  # m/s
+
+
 @dataclass(frozen=True)
 class CongestionLevels:
     high: int = 50  # aircraft_count above this is HIGH
@@ -121,6 +145,9 @@ TURNAROUNDS = TurnaroundRules()
 SEPARATION = SeparationMinima()
 HOLDING = HoldingRules()
 PUNCTUALITY = PunctualityRules()
+DELAYS = DelayRules()
+BASELINES = BaselineRules()
+VEHICLES = VehicleRules()
 CONGESTION = CongestionLevels()
 CARRIERS = CarrierRules()
 MARTS = MartRules()

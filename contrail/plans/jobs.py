@@ -18,10 +18,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from contrail.operators import airport_ops, anomalies as anom
-from contrail.operators import marts, quality, rollups, states as st
+from contrail.operators import baselines, delays, marts, quality, rollups, shared_addresses, states as st
 from contrail.operators import segments as seg
 from contrail.operators.airports import state_nearest_airport as nearest_airport_of_positions
 from contrail.operators.holding import holding_loops as loops_of
@@ -161,6 +160,11 @@ def anomaly_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incidents_of(anom.find_anomalies(states))
 
 
+def altitude_speed_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airborne reports whose altitude or speed is far from the past week's in the same piece of airspace."""
+    return baselines.altitude_speed_outliers(_states(spark, tables_dir))
+
+
 def separation_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encounters in which two airborne aircraft came closer than the separation minima."""
     return losses_of(read_input(spark, tables_dir, "terminal_states"))
@@ -183,6 +187,11 @@ def clean_states(spark: SparkSession, tables_dir: str) -> DataFrame:
     return st.clean_states(_states(spark, tables_dir))
 
 
+def split_shared_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports with the number of the vehicle that sent them, where several share one transponder address."""
+    return shared_addresses.split_shared_addresses(_states(spark, tables_dir))
+
+
 def states_in_bbox(spark: SparkSession, tables_dir: str, lamin: float | None = None,
                    lamax: float | None = None, lomin: float | None = None,
                    lomax: float | None = None) -> DataFrame:
@@ -254,6 +263,11 @@ def on_time_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return airport_ops.on_time_performance(_flight_log(spark, tables_dir), read_input(spark, tables_dir, "timetable"))
 
 
+def delay_propagation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each flight's departure delay came from the aircraft's flight before, and where it began."""
+    return delays.delay_propagation(_flight_log(spark, tables_dir), read_input(spark, tables_dir, "timetable"))
+
+
 def airport_ops_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Movements, turnarounds and nearby anomalies per airport and day; stops on a bronze schema mismatch."""
     states, airports = _states(spark, tables_dir), _airports(spark, tables_dir)
@@ -377,8 +391,7 @@ def stream_ingest_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the landed snapshots into a bronze table and return what was appended."""
     root, checkpoint = _stream_run(spark, "stream_ingest_snapshots")
     bodies = stream_table(spark, tables_dir, "snapshots", SNAPSHOT_SCHEMA)
-    q = live_ingest.ingest_stream(bodies, f"{root}/live_states", checkpoint, available_now=True)
-    _run_stream(q)
+    live_ingest.ingest_landed(bodies, f"{root}/live_states", checkpoint, f"{root}/batches")
     return spark.read.schema(BRONZE_SCHEMA).parquet(f"{root}/live_states").select(*BRONZE_COLUMNS)
 
 
@@ -386,16 +399,7 @@ def ingest_batch_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the live ingest over the landed snapshots and report rows appended per micro-batch."""
     root, checkpoint = _stream_run(spark, "ingest_batch_metrics")
     bodies = stream_table(spark, tables_dir, "snapshots", SNAPSHOT_SCHEMA, max_files_per_trigger=1)
-    counts = live_ingest.BatchCounts(spark, f"{root}/batches")
-    spark.streams.addListener(counts)
-    try:
-        q = live_ingest.ingest_stream(bodies, f"{root}/live_states", checkpoint, available_now=True)
-        _run_stream(q)
-        counts.ended.wait(60)
-    finally:
-        spark.streams.removeListener(counts)
-    batches = read_written(spark, counts.path, T.StructType.fromDDL(counts.SCHEMA)).where(F.col("run_id") == str(q.runId))
-    return batches.select("batch_id", "bodies_read", "rows_ingested").distinct()
+    return live_ingest.ingest_landed(bodies, f"{root}/live_states", checkpoint, f"{root}/batches")
 
 
 def stream_anomaly_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import shutil
+import tempfile
+from functools import lru_cache
+from pathlib import Path
+
 from pyspark.sql import SparkSession
 
 # Settings the pipeline relies on.  UTC keeps dates and hours of epoch times
@@ -46,3 +51,21 @@ def build_session(app_name: str = "contrail", master: str | None = None,
     spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark
+
+
+#: Applications whose executors have the package.
+_sent: set[str] = set()
+
+
+def send_package(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this package, once per application."""
+    application = spark.sparkContext.applicationId
+    if application not in _sent:
+        spark.sparkContext.addPyFile(_archive())
+        _sent.add(application)
+
+
+@lru_cache(maxsize=1)
+def _archive() -> str:
+    package = Path(__file__).resolve().parent
+    return shutil.make_archive(f"{tempfile.mkdtemp(prefix='contrail-')}/contrail", "zip", package.parent, package.name)

@@ -18,10 +18,9 @@ double-counts a report.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -61,10 +60,19 @@ def _overwrite_partitions(df: DataFrame, path: str) -> None:
     write_partitioned(df, path, PARTITIONS, partitionOverwriteMode="dynamic")
 
 
+def _stored_hours(spark: SparkSession, path: str, hours: list[tuple[date | None, int | None]]) -> list[str]:
+    """Folders of those hours that the table at ``path`` has; no others are listed."""
+    def folder(name: str, value) -> str:
+        return f"{name}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+
+    wanted = [f"{path}/{folder('hour_date', day)}/{folder('ingest_hour', hour)}" for day, hour in hours]
+    return [x for x in wanted if path_exists(spark, x)]
+
+
 def _upsert_batch(pairs_path: str, cells_path: str, levels: CongestionLevels):
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark, name = batch.sparkSession, f"batch-{int(batch_id)}"
-        # The hours one micro-batch touches: a handful, bounded by its time span.
+        # The hours one micro-batch touches: a handful, or one an hour of its time span after an outage.
         # This also evaluates a replayed batch, without which its state isn't kept.
         hours = [tuple(r) for r in batch.select(*PARTITIONS).distinct().collect()]
         if not hours:
@@ -75,9 +83,9 @@ def _upsert_batch(pairs_path: str, cells_path: str, levels: CongestionLevels):
         staged = staged_before(spark, pairs_path, name)
         if staged is None:
             merged = batch
-            if path_exists(spark, pairs_path):
-                touched = reduce(or_, [(F.col("hour_date") == day) & (F.col("ingest_hour") == hour) for day, hour in hours])
-                previous = spark.read.schema(batch.schema).parquet(pairs_path).where(touched)
+            folders = _stored_hours(spark, pairs_path, hours)
+            if folders:
+                previous = spark.read.schema(batch.schema).option("basePath", pairs_path).parquet(*folders)
                 merged = merge_by_key(previous.select(*batch.columns), batch, PAIR_KEYS)
             staged = stage(merged, pairs_path, name)
         rows, folder = staged

@@ -13,10 +13,12 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from contrail.schemas import BRONZE_COLUMNS
 from contrail.sources.snapshots import parse_payloads
+from contrail.sources.tables import read_written
 from contrail.streaming.sources import apply_trigger
 
 METRICS_NAME = "ingest_batch"
@@ -69,11 +71,19 @@ class BatchCounts(StreamingQueryListener):
         self.ended.set()
 
 
-def ingest_metrics(query: StreamingQuery) -> list[tuple[int, int, int]]:
-    """(batch_id, bodies read, reports appended) for every batch the query reported."""
-    out = []
-    for p in query.recentProgress:
-        observed = (p.observedMetrics or {}).get(METRICS_NAME)
-        rows = int(observed["rows"]) if observed is not None else 0
-        out.append((int(p.batchId), int(p.numInputRows), rows))
-    return out
+def ingest_landed(bodies: DataFrame, bronze_path: str, checkpoint: str, counts_path: str) -> DataFrame:
+    """Ingest all bodies that have landed, then stop; returns batch_id, bodies_read and rows_ingested of this run.
+
+    The counts of every batch are kept in the table at ``counts_path``.
+    """
+    spark = bodies.sparkSession
+    counts = BatchCounts(spark, counts_path)
+    spark.streams.addListener(counts)
+    try:
+        query = ingest_stream(bodies, bronze_path, checkpoint, available_now=True)
+        query.awaitTermination()
+        counts.ended.wait(60)
+    finally:
+        spark.streams.removeListener(counts)
+    batches = read_written(spark, counts_path, T.StructType.fromDDL(counts.SCHEMA)).where(F.col("run_id") == str(query.runId))
+    return batches.select("batch_id", "bodies_read", "rows_ingested").distinct()

@@ -53,9 +53,8 @@ def test_parse_good_and_bad_bodies(spark):
 def test_ingest_stream_equals_batch_parse_and_restarts_cleanly(spark, tmp_path, sf001):
     bronze, ckpt = str(tmp_path / "bronze"), str(tmp_path / "ckpt")
     bodies = stream_files(spark, sf001, SNAPSHOT_SCHEMA, "snapshots.parquet")
-    q = ingest.ingest_stream(bodies, bronze, ckpt, available_now=True)
-    q.awaitTermination()
-    assert sum(m[2] for m in ingest.ingest_metrics(q)) > 0
+    counts = ingest.ingest_landed(bodies, bronze, ckpt, str(tmp_path / "counts"))
+    assert counts.agg(F.sum("rows_ingested")).first()[0] == spark.read.parquet(bronze).count() > 0
     q2 = ingest.ingest_stream(stream_files(spark, sf001, SNAPSHOT_SCHEMA, "snapshots.parquet"), bronze, ckpt,
                               available_now=True)
     q2.awaitTermination()
@@ -118,10 +117,8 @@ def test_ingest_restart_between_landings_is_exactly_once(spark, tmp_path, sf001)
     first.repartition(2).write.mode("append").parquet(landing)
 
     def run():
-        q = ingest.ingest_stream(stream_files(spark, landing, SNAPSHOT_SCHEMA, max_files_per_trigger=1),
-                                 bronze, ckpt, available_now=True)
-        q.awaitTermination()
-        return ingest.ingest_metrics(q)
+        bodies = stream_files(spark, landing, SNAPSHOT_SCHEMA, max_files_per_trigger=1)
+        return [tuple(r) for r in ingest.ingest_landed(bodies, bronze, ckpt, str(tmp_path / "counts")).collect()]
 
     done_first = run()
     second.repartition(2).write.mode("append").parquet(landing)
@@ -159,3 +156,15 @@ def test_malformed_elements_do_not_void_the_body(spark):
     body = json.dumps({"time": 5, "states": [_state(), 42, "x", None, {"a": 1}, _state(s0="4ca1b3")]})
     out = parse_snapshots(_bodies(spark, [body])).orderBy("state_index").collect()
     assert [(r.state_index, r.icao24) for r in out] == [(0, "4ca1b2"), (5, "4ca1b3")]
+
+
+def test_live_congestion_reads_only_the_hours_it_touches(spark, tmp_path):
+    """A batch after a long outage touches thousands of hours, of which the table has few."""
+    path, day = str(tmp_path / "pairs"), dt.date(2026, 3, 1)
+    rows = spark.createDataFrame([(day, 7, "a"), (day, 9, "b"), (None, 3, "c")], "hour_date date, ingest_hour int, icao24 string")
+    rows.write.partitionBy("hour_date", "ingest_hour").parquet(path)
+    hours = [(day + dt.timedelta(days=i // 24), i % 24) for i in range(2000) if i != 9] + [(None, 3)]
+    folders = congestion._stored_hours(spark, path, hours)
+    assert len(folders) == 2
+    got = spark.read.schema(rows.schema).option("basePath", path).parquet(*folders)
+    assert sorted(r.icao24 for r in got.collect()) == ["a", "c"]
