@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-import shutil
-import tempfile
 import uuid
-from functools import lru_cache
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from contrail.session import send_package
 from contrail.sources.tables import checkpoint_root, remove_own_folder
 
+__all__ = ["Workspace", "bound_batches", "send_package"]
+
 
 class Workspace:
     """A fresh folder under ``spark.checkpoint.dir`` for one run's intermediate tables.
@@ -46,21 +45,3 @@ def bound_batches(spark: SparkSession) -> None:
     key = "spark.sql.execution.arrow.maxBytesPerBatch"
     if int(spark.conf.get(key).removesuffix("b")) > BATCH_BYTES:
         spark.conf.set(key, str(BATCH_BYTES))
-
-
-#: Applications whose executors have the package.
-_sent: set[str] = set()
-
-
-def send_package(spark: SparkSession) -> None:
-    """Let the executors' Python workers import this package, once per application."""
-    application = spark.sparkContext.applicationId
-    if application not in _sent:
-        spark.sparkContext.addPyFile(_archive())
-        _sent.add(application)
-
-
-@lru_cache(maxsize=1)
-def _archive() -> str:
-    package = Path(__file__).resolve().parents[1]
-    return shutil.make_archive(f"{tempfile.mkdtemp(prefix='contrail-')}/contrail", "zip", package.parent, package.name)
