@@ -36,6 +36,7 @@ from contrail.sources.tables import checkpoint_root, commit_table, read_input, r
 from contrail.streaming import alerts as live_alerts
 from contrail.streaming import congestion as live_congestion
 from contrail.streaming import ingest as live_ingest
+from contrail.streaming import silences as live_silences
 from contrail.streaming.sources import stream_table
 
 
@@ -411,6 +412,14 @@ def stream_anomaly_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_written(spark, f"{root}/alerts", anom.single_report_anomalies(reports).schema).select(*anom.ANOMALY_COLUMNS)
 
 
+def stream_silence_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream bronze reports into the table of silence alerts and return its final state."""
+    root, checkpoint = _stream_run(spark, "stream_silence_alerts")
+    reports = stream_table(spark, tables_dir, "live_states", BRONZE_SCHEMA)
+    _run_stream(live_silences.silence_stream(reports, root, checkpoint, available_now=True))
+    return live_silences.silence_alerts(spark, root)
+
+
 def stream_live_congestion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream bronze reports into the live congestion table and return its final cells."""
     root, checkpoint = _stream_run(spark, "stream_live_congestion")

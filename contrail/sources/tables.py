@@ -49,42 +49,31 @@ def _fs_and_path(spark: SparkSession, path: str):
     return fs, hpath, jvm
 
 
-def _versions(spark: SparkSession, root: str) -> list[tuple[int, bool]]:
-    """All version numbers under ``root`` and whether each is committed."""
-    fs, hroot, jvm = _fs_and_path(spark, root)
+def _versions(spark: SparkSession, root: str) -> list[int]:
+    """All version numbers under ``root``, complete or not, in order."""
+    fs, hroot, _ = _fs_and_path(spark, root)
     if not fs.exists(hroot):
         return []
-    out = []
-    for status in fs.listStatus(hroot):
-        if not status.isDirectory():
-            continue
-        m = _VERSION.match(status.getPath().getName())
-        if m:
-            done = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
-            out.append((int(m.group(1)), bool(done)))
-    return sorted(out)
+    names = [_VERSION.match(x.getPath().getName()) for x in fs.listStatus(hroot) if x.isDirectory()]
+    return sorted(int(x.group(1)) for x in names if x)
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Numbers of the complete versions of a table."""
-    return [v for v, done in _versions(spark, root) if done]
+def _version_path(root: str, version: int) -> str:
+    return f"{root.rstrip('/')}/v{version:06d}"
 
 
 def claim_version(spark: SparkSession, root: str) -> int:
     """The next free version number, kept from later writers even if its version is never completed."""
-    known = _versions(spark, root)
-    version = known[-1][0] + 1 if known else 1
-    fs, path, _ = _fs_and_path(spark, f"{root.rstrip('/')}/v{version:06d}")
+    version = max(_versions(spark, root), default=0) + 1
+    fs, path, _ = _fs_and_path(spark, _version_path(root, version))
     fs.mkdirs(path)
     return version
 
 
 def current_version_path(spark: SparkSession, root: str) -> str | None:
     """Path of the newest committed version of a table, or None if there is none."""
-    committed = [v for v, done in _versions(spark, root) if done]
-    if not committed:
-        return None
-    return f"{root.rstrip('/')}/v{committed[-1]:06d}"
+    paths = (_version_path(root, x) for x in reversed(_versions(spark, root)))
+    return next((x for x in paths if path_exists(spark, f"{x}/_SUCCESS")), None)
 
 
 def stage(df: DataFrame, root: str, name: str) -> tuple[DataFrame, str]:
@@ -154,9 +143,8 @@ def commit_table(df: DataFrame, root: str, partition_by: Sequence[str] = (),
     """
     spark = df.sparkSession
     if version is None:
-        known = _versions(spark, root)
-        version = (known[-1][0] + 1) if known else 1
-    path = f"{root.rstrip('/')}/v{version:06d}"
+        version = max(_versions(spark, root), default=0) + 1
+    path = _version_path(root, version)
     write_partitioned(df, path, partition_by)
     if partition_by and spark.read.schema(df.schema).parquet(path).isEmpty():
         # No rows make no partitions and so no files; one empty file keeps the columns.

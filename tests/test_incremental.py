@@ -9,8 +9,9 @@ import pytest
 from rows import state, states_df
 
 from contrail.operators.segments import reconstruct_flights
-from contrail.plans import incremental, jobs
+from contrail.plans import jobs
 from contrail.plans.incremental import FlightStore
+from contrail.sources.run_log import RunLog
 
 AIRPORTS = "icao string, lat double, lon double, ordinal int"
 
@@ -61,7 +62,7 @@ def test_a_failed_run_can_be_repeated(spark, airports, tmp_path, monkeypatch):
     store.take_in(states_df(spark, rows[::2]), airports)
     before = _rows(store.flights())
     with monkeypatch.context() as m:
-        m.setattr(incremental, "commit_table", lambda *a, **k: 1 / 0)  # stops just before the run counts
+        m.setattr(RunLog, "complete", lambda *a, **k: 1 / 0)  # stops just before the run counts
         with pytest.raises(ZeroDivisionError):
             store.take_in(states_df(spark, rows[1::2]), airports)
     assert _rows(store.flights()) == before
