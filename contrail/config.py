@@ -101,6 +101,11 @@ class VehicleRules:
     max_speed: float = 350.0  # m/s
 
 
+@dataclass(frozen=True)
+class OutlineRules:
+    max_km: float = 2.0  # how far a report may lie from the outline
+
+
 @dataclass(frozen=True)
 class CongestionLevels:
     high: int = 50  # aircraft_count above this is HIGH
@@ -148,6 +153,7 @@ PUNCTUALITY = PunctualityRules()
 DELAYS = DelayRules()
 BASELINES = BaselineRules()
 VEHICLES = VehicleRules()
+OUTLINES = OutlineRules()
 CONGESTION = CongestionLevels()
 CARRIERS = CarrierRules()
 MARTS = MartRules()

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators import airport_ops, anomalies as anom
-from contrail.operators import baselines, delays, marts, quality, rollups, shared_addresses, states as st
+from contrail.operators import baselines, delays, marts, outlines, quality, rollups, shared_addresses, states as st
 from contrail.operators import segments as seg
 from contrail.operators.airports import state_nearest_airport as nearest_airport_of_positions
 from contrail.operators.holding import holding_loops as loops_of
@@ -193,6 +193,11 @@ def split_shared_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shared_addresses.split_shared_addresses(_states(spark, tables_dir))
 
 
+def track_outlines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The few reports of each flight from which its position at any report follows within 2 km."""
+    return outlines.track_outlines(_states(spark, tables_dir))
+
+
 def states_in_bbox(spark: SparkSession, tables_dir: str, lamin: float | None = None,
                    lamax: float | None = None, lomin: float | None = None,
                    lomax: float | None = None) -> DataFrame:
