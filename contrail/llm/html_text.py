@@ -31,9 +31,12 @@ al como con de del el en es esta la las lo los más no o para pero por que se su
 
 #: Elements whose content is no text.
 _HIDDEN = "script|style|noscript|template|svg|math|iframe|object|textarea|select|title|canvas|audio|video"
+#: What stands between a tag's name and its end.  A quote opens a value only behind an equals sign.
+_ATTRIBUTES = r"""(?:[^<>=]|=\s*+(?:"[^"]*"|'[^']*')?+)*+"""
+#: Comments, hidden elements and tags.  A tag that is never closed ends at the next one, so a page is read once, however broken.
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<hidden>{_HIDDEN})\b[^>]*>.*?(?:</(?P=hidden)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][\w:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^>]*>",
+    rf"<!--.*?(?:-->|\Z)|<(?P<hidden>{_HIDDEN})\b{_ATTRIBUTES}>.*?(?:</(?P=hidden)\s*>|\Z)"
+    rf"|<(?P<end>/?)(?P<tag>[a-zA-Z][\w:-]*)(?P<attributes>{_ATTRIBUTES})(?:>|(?=<)|\Z)|<[!?][^<>]*+>?",
     re.DOTALL | re.IGNORECASE,
 )
 #: Tags that stay within a block.
@@ -71,6 +74,7 @@ class _Block:
     boilerplate: bool
     in_named: bool  # in an article that stands in a part named as boilerplate
     article: int
+    only_named: bool = False  # boilerplate by names alone, not by an element made for it
 
 
 def _is_named_boilerplate(attributes: str, in_article: bool) -> bool:
@@ -98,7 +102,7 @@ def _blocks(html: str) -> Iterator[_Block]:
         text = " ".join(unescape("".join(pieces)).split())
         if text:
             _, boilerplate, by_name, article = open_parts[-1] if open_parts else ("", False, False, 0)
-            yield _Block(text, linked, boilerplate, by_name and not boilerplate, article)
+            yield _Block(text, linked, boilerplate, by_name and not boilerplate, article, by_name and boilerplate)
         pieces.clear()
         linked = 0
 
@@ -155,6 +159,10 @@ def main_text(html: str | None, rules: BlockRules = BlockRules()) -> str:
         # The page has its article elsewhere, so those in parts named as boilerplate are teasers.
         for x in blocks:
             x.boilerplate |= x.in_named
+    elif not any(x.article and not x.boilerplate for x in blocks):
+        # Names alone would leave an article without any text, so they mean something else here.
+        for x in blocks:
+            x.boilerplate &= not (x.article and x.only_named)
     labels = [_decide(x, rules) for x in blocks]
     # For each block, how far the last decided block before and the next one behind are, and their labels.
     nearest: list[list[tuple[int, bool]]] = [[] for _ in blocks]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import time
 
 from corpus import documents
 
@@ -84,3 +85,18 @@ def test_preference_pairs(spark):
     assert (got[4].prompt, got[4].chosen, got[4].rejected) == ("", "", prompt)
     assert got[5].chosen == "<|user|>\n<|end|>\n"
     assert preference_pairs(*[s.where("false") for s in sides]).count() == 0
+
+
+def test_broken_markup_loses_no_text_and_takes_no_time():
+    start = time.process_time()
+    for broken in ("<a ", "<a x='", '<p title="', "<script ", "<! ", "</p ", "<!-- ", "<a b= "):
+        main_text(broken * (1_000_000 // len(broken)))
+    assert time.process_time() - start < 60  # reading on to the end from every tag would take hours
+    # Made-up attributes with stray quotes.
+    for attributes in ("title=it's", 'title="5" tall"', "data-x='a>b' y=\"<i>\"", "a = 'b' c"):
+        assert main_text(f"<article><p {attributes}>{PROSE}</p><p>{PROSE}</p></article>") == f"{PROSE} {PROSE}"
+
+
+def test_a_class_name_alone_does_not_empty_an_article():
+    assert main_text(f'<main><section class="share-price-report"><p>{PROSE}</p></section></main>') == PROSE
+    assert main_text(f'<main><p>{PROSE}</p><section class="comments"><p>{PROSE}</p></section></main>') == PROSE
