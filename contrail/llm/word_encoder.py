@@ -22,8 +22,8 @@ class WordEncoder:
 
     Some tokenizers drop white space and lower-case, so a text's ids are those
     of its words in a row, and a word needs encoding only once.  Others encode
-    whole texts.  The words held take up to ``max_bytes``; beyond it they are
-    forgotten and encoded again when they return.
+    whole texts.  The words held take up to ``max_bytes``.  Common words come
+    up early, so those already held stay, and further ones are encoded each time.
     """
 
     def __init__(self, path: str, max_bytes: int = 128 << 20):
@@ -77,11 +77,9 @@ class _Words(dict):
             ids = self.encoder.pack([x.id for x in self.model.tokenize(word.translate(self.letters))])
         if len(word) <= _LONGEST_HELD:
             size = sys.getsizeof(word) + sys.getsizeof(ids) + _ENTRY_BYTES
-            if self.held_bytes + size > self.encoder.max_bytes:
-                self.clear()
-                self.held_bytes = 0
-            self[word] = ids
-            self.held_bytes += size
+            if self.held_bytes + size <= self.encoder.max_bytes:
+                self[word] = ids
+                self.held_bytes += size
         return ids
 
 
