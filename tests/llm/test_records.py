@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import sys
 import zlib
 
 import numpy as np
@@ -56,5 +57,5 @@ def test_held_words_stay_within_their_bound():
     texts = [" ".join(words(random.Random(i), 400)) for i in range(5)]
     for text in texts:
         assert small.encode([text]) == large.encode([text])
-        assert len(small._words) <= 20_000 / 200
+        assert sum(sys.getsizeof(k) + sys.getsizeof(v) + 100 for k, v in small._words.items()) <= 20_000
     assert len(large._words) > 1500
