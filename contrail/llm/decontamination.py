@@ -5,9 +5,11 @@ typed placeholders, and case and punctuation go.  Whether the first word of a
 sentence is a name can't be told, so each text has two templates, one that takes
 it literally and one that takes it for a name.  Every window of template
 words is hashed and joined with the windows of the benchmark's templates.
-Windows that keep the item's order form a run.  A run is a leak if it is long
-enough and its slots are consistent: values in the document repeat just where
-those of the item repeat.
+Windows that touch and keep the item's order form a run.  A run is a leak if it
+is long enough and its slots are consistent: values in the document repeat just
+where those of the item repeat.  Where values differ, the run must also share
+enough different words with the item, or any table of numbers and any list of
+names would resemble items of that kind.
 
 Documents and items without text hold no words and never match.
 """
@@ -17,7 +19,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: What stands for a number, a unit and a name; the last two are letters of languages with clicks, which texts hardly use.
@@ -41,12 +43,14 @@ _TEMPLATES = (_NAMES, _NAMES_AND_STARTS)
 @dataclass(frozen=True)
 class LeakParams:
     """``window`` is the number of words in a hashed window.  A run is a leak from ``min_words`` words on, or if it
-    holds a whole shorter item.  Items under ``shortest_item`` words are left out, as chance repeats them.
-    ``broadcast_windows`` bounds the benchmark windows sent to the executors at once; more go in several passes."""
+    holds a whole shorter item.  Items under ``shortest_item`` words count only if they are a document's whole text, as
+    chance repeats them.  ``min_common`` is the number of different words, placeholders aside, that a reworded run shares
+    with its item.  ``broadcast_windows`` bounds the benchmark windows sent to the executors at once; more go in several passes."""
 
     window: int = 8
     min_words: int = 13
     shortest_item: int = 4
+    min_common: int = 5
     broadcast_windows: int = 1_000_000
 
 
@@ -83,38 +87,45 @@ def _windows(rows: DataFrame, length: int) -> DataFrame:
 def find_leaks(documents: DataFrame, benchmark: DataFrame, params: LeakParams = LeakParams()) -> DataFrame:
     """The benchmark items that each document holds: doc_id, item_id, n_words (of the longest run) and
     reworded (whether numbers or names differ from the item's)."""
-    items = _templates(benchmark, "item_id").withColumn("words", F.array_remove("words", "")).where(F.size("words") >= params.shortest_item)
+    items = _templates(benchmark, "item_id").withColumn("words", F.array_remove("words", "")).where(F.size("words") > 0)
     texts = _templates(documents.where("text IS NOT NULL"), "doc_id")
     sizes = items.groupBy(F.least(F.size("words"), F.lit(params.window)).alias("length")).agg(F.sum(F.size("words")).alias("windows")).collect()
+    placeholders = F.array(F.lit(NUMBER), F.lit(UNIT), F.lit(NAME))
     matches = []
     for length, count in sorted(map(tuple, sizes)):
         own = items.where(F.least(F.size("words"), F.lit(params.window)) == length)
         own = _windows(own, length).select(
             F.col("hash").alias("item_hash"), "item_id", F.col("at").alias("item_at"), F.size("words").alias("item_words"),
-            _slots(length).alias("item_slots"),
+            _slots(length).alias("item_slots"), F.array_except(F.slice("words", F.col("at") + 1, F.lit(length)), placeholders).alias("common"),
         ).distinct()
+        searched = texts if length >= params.shortest_item else texts.where(F.size(F.array_remove("words", "")) == length)
         passes = -(-count // params.broadcast_windows)
         for number in range(passes):
             part = F.broadcast(own.where(F.pmod("item_hash", F.lit(passes)) == number))
-            found = _windows(texts, length).join(part, F.col("hash") == F.col("item_hash"))
+            found = _windows(searched, length).join(part, F.col("hash") == F.col("item_hash"))
             matches.append(found.select(
-                "doc_id", "item_id", "template", (F.col("at") - F.col("item_at")).alias("shift"), "item_at", "item_words", F.lit(length).alias("length"),
+                "doc_id", "item_id", "template", (F.col("at") - F.col("item_at")).alias("shift"), "item_at", "item_words", F.lit(length).alias("length"), "common",
                 F.arrays_zip("item_slots", _slots(length).alias("slots")).alias("slots"),
             ))
     if not matches:
         return documents.where("false").select("doc_id", F.lit(None).cast(benchmark.schema["item_id"].dataType).alias("item_id"), F.lit(0).alias("n_words"), F.lit(False).alias("reworded"))
-    runs = reduce(DataFrame.unionByName, matches).groupBy("doc_id", "item_id", "template", "shift", "item_words", "length").agg(
-        F.size(F.collect_set("item_at")).alias("windows"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots")
+    # Windows of one run follow each other word by word, so their places less their ranks are equal.
+    aligned = ["doc_id", "item_id", "template", "shift", "item_words", "length"]
+    run = F.col("item_at") - F.dense_rank().over(Window.partitionBy(*aligned).orderBy("item_at"))
+    runs = reduce(DataFrame.unionByName, matches).withColumn("run", run).groupBy(*aligned, "run").agg(
+        F.size(F.collect_set("item_at")).alias("windows"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"),
+        F.size(F.array_distinct(F.flatten(F.collect_set("common")))).alias("common"),
     )
+
     def distinct(field: str) -> Column:
         return F.size(F.array_distinct(F.transform("slots", lambda s: s[field])))
 
     consistent = (distinct("item_slots") == F.size("slots")) & (distinct("slots") == F.size("slots"))
     n_words = F.col("windows") + F.col("length") - 1
-    leaks = runs.where(consistent & (n_words >= F.least(F.lit(params.min_words), F.col("item_words"))))
-    return leaks.groupBy("doc_id", "item_id").agg(
-        F.max(n_words).alias("n_words"), F.min(F.exists("slots", lambda s: s["item_slots"] != s["slots"])).alias("reworded")
-    )
+    reworded = F.exists("slots", lambda s: s["item_slots"] != s["slots"])
+    alike = ~reworded | (F.col("common") >= params.min_common)
+    leaks = runs.where(consistent & alike & (n_words >= F.least(F.lit(params.min_words), F.col("item_words"))))
+    return leaks.groupBy("doc_id", "item_id").agg(F.max(n_words).alias("n_words"), F.min(reworded).alias("reworded"))
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame, params: LeakParams = LeakParams()) -> DataFrame:

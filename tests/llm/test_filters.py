@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import zlib
 
@@ -82,6 +83,51 @@ def test_leaks_behind_units_and_names(spark):
     assert sorted((r.doc_id, r.reworded) for r in got) == [(0, False), (1, False)]
 
 
+def test_tables_and_lists_are_no_leaks(spark):
+    benchmark = spark.createDataFrame([
+        (1, "Continue the list: 2, 4, 8, 16, 32, 64, 128, 256, 512, 1024, 2048, 4096, 8192, 16384"),
+        (2, "Who of them won: Anna, Bert, Carl, Dora, Emil, Fritz, Gerd, Hans, Ida, Jonas, Karl, Lena, Maria or Nora?"),
+        (3, "How far does Tom walk in 5 hours if he walks 4 km in every hour and rests for 1 of them?"),
+        (4, "Why not?"),
+    ], "item_id long, text string")
+    texts = {
+        1: "Rainfall by month was 71, 52, 60, 43, 49, 66, 80, 75, 58, 90, 85, 77, 64, 59 and 81",
+        2: "we met Otto, Paul, Quirin, Rosa, Sven, Tina, Ulf, Vera, Willi, Xenia, Yvonne, Zoe, Adam, Berta and Cora",
+        3: "How far does Eva walk in 7 hours if she walks 3 km in every hour and rests for 2 of them?",  # a word differs in the middle
+        4: "How far does Eva walk in 7 hours if he walks 3 km in every hour and rests for 2 of them?",
+        5: "Why not?", 6: "And why not? Nobody knows.",
+    }
+    got = {(r.doc_id, r.item_id): (r.n_words, r.reworded) for r in find_leaks(documents(spark, list(texts.items())), benchmark).collect()}
+    assert got == {(4, 3): (22, True), (5, 4): (2, False)}
+
+
+def _plain_leaks(texts: dict, items: dict, min_words: int = 13) -> dict:
+    """The longest run of equal words of every text and item, from trying all pairs of places."""
+    found = {}
+    for (i, text), (k, item) in itertools.product(texts.items(), items.items()):
+        a, b, longest = text.lower().split(), item.lower().split(), 0
+        for x, y in itertools.product(range(len(a)), range(len(b))):
+            longest = max(longest, sum(1 for _ in itertools.takewhile(lambda p: p[0] == p[1], zip(a[x:], b[y:]))))
+        if longest >= min(min_words, len(b)):
+            found[i, k] = longest
+    return found
+
+
+def test_leaks_equal_a_search_of_all_places(spark):
+    rng = random.Random(12)
+    vocabulary = words(rng, 300)
+    items = {k: " ".join(rng.choices(vocabulary, k=rng.randint(5, 40))) for k in range(12)}
+    texts = {}
+    for i in range(60):
+        item = items[rng.randrange(12)].split()
+        at = rng.randrange(len(item))
+        part = item[at:at + rng.randint(8, 30)] if i % 3 else item
+        texts[i] = " ".join(rng.choices(vocabulary, k=20) + part + rng.choices(vocabulary, k=20))
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r.n_words for r in find_leaks(documents(spark, list(texts.items())), benchmark).collect()}
+    assert got == _plain_leaks(texts, items) and len(got) > 20
+
+
 def test_licence_notices(spark):
     rng = random.Random(8)
     lines = {
