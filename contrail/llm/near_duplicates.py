@@ -278,10 +278,31 @@ def near_duplicates(documents: DataFrame, params: ForestParams = ForestParams())
     return rows.select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"))
 
 
+def _shared_ids_apart(documents: DataFrame, work: Workspace) -> DataFrame:
+    """``documents`` as (node, row): rows under a shared id get a node for each text, all others their own id.
+
+    Nodes of shared ids come after all ids, if there is room.  Of rows with equal id and text one is returned.
+    """
+    every = documents.select(F.col("doc_id").cast("long").alias("node"), F.struct("*").alias("row"))
+    shared = work.keep(every.where("node IS NOT NULL").groupBy(F.col("node").alias("shared")).count().where("count > 1").select("shared"), "shared-ids")
+    if shared.isEmpty():
+        return every
+    same = F.col("node") == F.col("shared")
+    texts = every.join(shared, same, "left_semi").withColumn("text", F.col("row.text")).dropDuplicates(["node", "text"])
+    last = every.agg(F.max("node")).first()[0]
+    # Where ids reach the end of their range, they are spread over all of it, and so are the nodes.
+    after = F.coalesce(F.try_add(F.lit(last), F.monotonically_increasing_id() + 1), F.xxhash64("node", "text"))
+    texts = work.keep(texts.select(after.alias("node"), "row"), "shared-id-texts")
+    return every.join(shared, same, "left_anti").unionByName(texts)
+
+
 def one_of_each(documents: DataFrame, params: ForestParams = ForestParams()) -> DataFrame:
     """The rows of ``documents`` that are the first of their component, all columns as they were.
 
     Rows that share an id and a text are one document, of which one row stays.
+    Different texts under one id are judged apart, and give way to documents
+    whose id is their own, unless ids reach the end of their range.
     """
-    dropped = near_duplicates(documents, params).where("NOT kept").select(F.col("doc_id").alias("dropped_id"))
-    return documents.join(dropped, documents["doc_id"] == dropped["dropped_id"], "left_anti")
+    rows = _shared_ids_apart(documents, Workspace(documents.sparkSession))
+    dropped = near_duplicates(rows.select(F.col("node").alias("doc_id"), "row.text"), params).where("NOT kept").select(F.col("doc_id").alias("dropped_id"))
+    return rows.join(dropped, F.col("node") == F.col("dropped_id"), "left_anti").select("row.*")

@@ -63,6 +63,18 @@ def test_one_of_each_keeps_columns_and_rows_without_id(spark):
     assert one_of_each(documents(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize("last_id", [8, 2**63 - 1])
+def test_texts_under_a_shared_id_are_judged_apart(spark, last_id):
+    rng = random.Random(21)
+    copied, alone, other, twice = (" ".join(words(rng, 60)) for _ in range(4))
+    rows = [(5, copied), (5, alone), (7, copied + " end"), (6, twice), (6, twice), (last_id, other)]
+    kept = one_of_each(documents(spark, rows).selectExpr("*", "1 AS node", "2 AS shared")).collect()
+    got = {(r.doc_id, r.text) for r in kept}
+    copies = {(5, copied), (7, copied + " end")}
+    assert len(kept) == 4 and got - copies == {(5, alone), (6, twice), (last_id, other)}
+    assert last_id > 8 or (7, copied + " end") in got
+
+
 def test_connected_components(spark):
     rng = random.Random(2)
     edges = [(i, i + 1) for i in range(100, 140)] + [(0, i) for i in range(1, 60)] + [(rng.randint(200, 300), rng.randint(200, 300)) for _ in range(70)]
