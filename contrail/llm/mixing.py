@@ -167,16 +167,20 @@ def words_taken(documents: DataFrame, plan: MixPlan = MixPlan()) -> DataFrame:
 def mixed_documents(documents: DataFrame, plan: MixPlan = MixPlan()) -> DataFrame:
     """The mix as documents: one row for each use of a document, with the columns of ``documents``.
 
+    Rows come in the schedule's order, each at the slot where its use begins, so
+    every stretch of them holds the sources near their weights.
     The target of a source may end inside a document, which is then taken whole
     or left out, whichever is nearer; a source's first document always stays.
     """
     _, pieces = mix_sources(documents, plan)
-    uses = pieces.groupBy("doc_id", "size", "source", "start", "pass_no").agg(F.sum("words").alias("used_words"))
+    uses = pieces.groupBy("doc_id", "size", "source", "start", "pass_no").agg(
+        F.sum("words").alias("used_words"), F.min(F.struct("first_word", "position"))["position"].alias("position"))
     # Rows that share an id and a size are matched to their uses by number.
     copy = F.dense_rank().over(Window.partitionBy("doc_id", "size").orderBy("source", "start"))
     uses = uses.withColumn("copy", copy).where("2 * used_words >= size OR (start = 0 AND pass_no = 0)")
-    uses = uses.select(F.struct("doc_id", "size", "copy").alias("use"))
+    uses = uses.select(F.struct("doc_id", "size", "copy").alias("use"), "position", "start", "pass_no")
     rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.col("source").alias("from"), word_count(F.col("text")).alias("size"))
     rows = rows.withColumn("copy", F.row_number().over(Window.partitionBy("id", "size").orderBy("from")))
     mixed = rows.join(uses, F.col("id").eqNullSafe(F.col("use.doc_id")) & (F.col("size") == F.col("use.size")) & (F.col("copy") == F.col("use.copy")))
-    return mixed.select("row.*")
+    order = ["position", "pass_no", "start"]
+    return mixed.repartitionByRange(*order).sortWithinPartitions(*order).select("row.*")

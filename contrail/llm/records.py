@@ -110,9 +110,12 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), types, strict=True)] if rows else [pa.array([], t) for t in types], names)
 
 
-def write_records(documents: DataFrame, path: str, tokenizer_path: str, end_id: int, file_text_bytes: int = 32 << 20) -> None:
+def write_records(
+    documents: DataFrame, path: str, tokenizer_path: str, end_id: int, file_text_bytes: int = 32 << 20, as_stored: bool = False
+) -> None:
     """Encode the whole texts of ``documents`` and write them to ``path`` in ascending doc_id.
 
+    With ``as_stored``, they keep the order that they have in the files they are read from instead.
     Every document ends with ``end_id``.  A null text counts as empty, a null
     id comes first, and rows that share an id are ordered by text.
     ``file_text_bytes`` is the text that a file takes on average.
@@ -121,7 +124,10 @@ def write_records(documents: DataFrame, path: str, tokenizer_path: str, end_id:
     size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     spark = documents.sparkSession
     files = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // file_text_bytes))
-    ordered = texts.repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id", "text")
+    order = ["doc_id", "text"]
+    if as_stored:
+        texts, order = texts.withColumns({"stored_file": F.input_file_name(), "stored_row": F.monotonically_increasing_id()}), ["stored_file", "stored_row"]
+    ordered = texts.repartitionByRange(files, *order).sortWithinPartitions(*order).select("doc_id", "text")
     frames = ordered.mapInArrow(_encode(tokenizer_path, end_id), "frame binary")
     frames.select(F.col("frame").cast("string").alias("value")).write.option("compression", "none").text(path)
 
@@ -138,9 +144,10 @@ def index_records(spark, path: str) -> DataFrame:
     return rows.withColumn("file_no", F.regexp_extract("file", r"part-(\d+)[^/]*$", 1).cast("long"))
 
 
-def tokenize_to_records(documents: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
+def tokenize_to_records(documents: DataFrame, tokenizer_path: str, end_id: int, as_stored: bool = False) -> DataFrame:
     """Write the corpus as record files with their index, and return the index.
 
+    Records are in ascending doc_id, or as the documents are stored (see ``write_records``).
     Adds ``start``, the number of tokens in all records before this one.  The
     files and the index (folders ``records`` and ``index``) stay in a folder of
     their own under the shared checkpoint folder.  An empty corpus gives an
@@ -149,7 +156,7 @@ def tokenize_to_records(documents: DataFrame, tokenizer_path: str, end_id: int)
     spark, work = documents.sparkSession, Workspace(documents.sparkSession)
     send_package(spark)
     bound_batches(spark)
-    write_records(documents, work.path("records"), tokenizer_path, end_id)
+    write_records(documents, work.path("records"), tokenizer_path, end_id, as_stored=as_stored)
     index = work.keep(index_records(spark, work.path("records")), "index")
     totals = index.groupBy(F.col("file_no").alias("no")).agg(F.sum("n_tokens").alias("tokens"))
     before = F.sum("tokens").over(Window.orderBy("no").rowsBetween(Window.unboundedPreceding, 0)) - F.col("tokens")

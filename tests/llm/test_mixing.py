@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 from collections import defaultdict
@@ -11,6 +12,7 @@ from corpus import documents, words
 from pyspark.sql import functions as F
 
 from contrail.llm.mixing import MixPlan, mixed_documents, word_count, words_taken
+from contrail.llm.records import index_records, write_records
 
 
 def filled_targets(sizes: dict[str | None, int], plan: MixPlan) -> dict[str | None, float]:
@@ -90,6 +92,19 @@ def test_mixed_documents_are_whole_and_hold_the_taken_words(spark, rows):
     assert got == {i: n for i, n in want.items() if n}
 
 
+def test_every_stretch_of_the_mix_holds_the_sources_near_their_weights(spark, tmp_path):
+    rng = random.Random(13)
+    docs = documents(spark, [(i, " ".join(words(rng, 20)), "abc"[i % 3]) for i in range(3000)])
+    mixed_documents(docs, MixPlan(share=0.5)).write.parquet(str(tmp_path / "mixed"))
+    write_records(spark.read.parquet(str(tmp_path / "mixed")), str(tmp_path / "records"), f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", 2, as_stored=True)
+    index = index_records(spark, str(tmp_path / "records")).orderBy("file_no", "offset").collect()
+    order = ["abc"[r.doc_id % 3] for r in index]
+    assert len(order) == pytest.approx(1500, abs=3)
+    for at in range(0, 1500 - 80, 80):
+        stretch = order[at:at + 80]
+        assert [stretch.count(s) for s in "abc"] == pytest.approx([50, 20, 10], abs=5)
+
+
 def test_empty_corpus(spark):
     assert words_taken(documents(spark, [])).count() == 0
     assert mixed_documents(documents(spark, [(1, None)])).count() == 0
