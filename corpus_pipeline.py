@@ -38,13 +38,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Weigh the sources against each other; a document comes up once for each use."""
+    """Weigh the sources against each other; a document comes up once for each use, in the mix's order."""
     return mixed_documents(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Write token ids as binary records and return their index."""
-    return tokenize_to_records(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=2)
+    """Write token ids as binary records, in the order of the mix, and return their index."""
+    return tokenize_to_records(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=2, as_stored=True)
 
 
 STAGES = [
