@@ -106,6 +106,17 @@ class OutlineRules:
     max_km: float = 2.0  # how far a report may lie from the outline
 
 
+@dataclass(frozen=True)
+class CorridorRules:
+    min_cells: int = 3
+    min_percent: int = 1  # of all flight paths
+
+
+@dataclass(frozen=True)
+class ConnectionRules:
+    change_s: int = 30 * 60  # the least time between an arrival and the next departure
+
+
 @dataclass(frozen=True)
 class CongestionLevels:
     high: int = 50  # aircraft_count above this is HIGH
@@ -154,6 +165,8 @@ DELAYS = DelayRules()
 BASELINES = BaselineRules()
 VEHICLES = VehicleRules()
 OUTLINES = OutlineRules()
+CORRIDORS = CorridorRules()
+CONNECTIONS = ConnectionRules()
 CONGESTION = CongestionLevels()
 CARRIERS = CarrierRules()
 MARTS = MartRules()

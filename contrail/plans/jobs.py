@@ -23,6 +23,8 @@ from contrail.operators import airport_ops, anomalies as anom
 from contrail.operators import baselines, delays, marts, outlines, quality, rollups, shared_addresses, states as st
 from contrail.operators import segments as seg
 from contrail.operators.airports import state_nearest_airport as nearest_airport_of_positions
+from contrail.operators.connections import best_connections as connections_of
+from contrail.operators.corridors import common_corridors as corridors_of
 from contrail.operators.holding import holding_loops as loops_of
 from contrail.operators.incidents import anomaly_incidents as incidents_of
 from contrail.operators.separation import separation_losses as losses_of
@@ -198,6 +200,11 @@ def track_outlines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outlines.track_outlines(_states(spark, tables_dir))
 
 
+def common_corridors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The longest series of one-degree cells that at least 1% of the flights follow one after the other."""
+    return corridors_of(_states(spark, tables_dir))
+
+
 def states_in_bbox(spark: SparkSession, tables_dir: str, lamin: float | None = None,
                    lamax: float | None = None, lomin: float | None = None,
                    lomax: float | None = None) -> DataFrame:
@@ -274,6 +281,11 @@ def delay_propagation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delays.delay_propagation(_flight_log(spark, tables_dir), read_input(spark, tables_dir, "timetable"))
 
 
+def best_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The connections between all airports, changes included, that no other connection of the day beats."""
+    return connections_of(read_input(spark, tables_dir, "timetable"))
+
+
 def airport_ops_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Movements, turnarounds and nearby anomalies per airport and day; stops on a bronze schema mismatch."""
     states, airports = _states(spark, tables_dir), _airports(spark, tables_dir)
