@@ -1,20 +1,26 @@
 """Text quality by a vote of the nearest labelled documents.
 
-Documents become vectors of surface terms: three-character patterns of letter
-cases, digits, marks and breaks, and the length of words that repeat the word
-before them.
-Counts are damped by how common a term is, and a truncated singular value
-decomposition turns them into short latent-semantic vectors.  A bounded sample
-of labelled documents is compared with every document by exact cosine
+Documents become vectors of terms of three kinds: their words, the pairs of
+letters inside words, and their surface (three-character patterns of letter
+cases, digits, marks and breaks, and the length of text that repeats the word
+before it or an earlier passage).  Counts are damped by how common a term is, and a truncated singular
+value decomposition turns them into short latent-semantic vectors.  A bounded
+sample of labelled documents is compared with every document by exact cosine
 products, in blocks, and its labels vote, weighted by similarity.
 
+Labelled documents show only the junk that someone came across.  So some good
+ones of the sample also vote as spoiled copies, labelled bad: with the letters
+of their words shuffled, with their first words over and over, or stuttering.
+
 Only the text and the labels enter a score.  A text without terms (null, empty
-or under three characters) is like no other, and gets the share of good
-documents in the sample; with no labelled document at all, every score is 0.5.
+or blank) is like no other, and gets the share of good documents in the
+sample; with no labelled document at all, every score is 0.5.
 """
 
 from __future__ import annotations
 
+import random
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,9 +32,18 @@ from pyspark.sql import functions as F
 
 from contrail.llm.workspace import send_package
 
-_CLASSES = 16
+_CLASSES, _LETTERS, _WORDS = 16, 32, 4096
 REPEATED_WORD = _CLASSES**3
-N_TERMS = REPEATED_WORD + 1
+REPEATED_PASSAGE = REPEATED_WORD + 1
+#: Where each kind of term begins and ends: surface, pairs of letters, words (by a hash).
+KINDS = (slice(0, REPEATED_PASSAGE + 1),
+         slice(REPEATED_PASSAGE + 1, REPEATED_PASSAGE + 1 + _LETTERS**2),
+         slice(REPEATED_PASSAGE + 1 + _LETTERS**2, REPEATED_PASSAGE + 1 + _LETTERS**2 + _WORDS))
+N_TERMS = KINDS[-1].stop
+#: Surface and letters tell junk apart best, so they count twice as much as words.
+_KIND_WEIGHTS = (2, 2, 1)
+#: Texts are read in pieces of this many bytes.
+_PIECE = 1 << 20
 
 #: Character classes: 0 other, 1 lower case (and all beyond ASCII), 2 upper case, 3 digit, 4 space, 5 line break, then single marks.
 _CLASS_OF = np.zeros(256, np.uint16)
@@ -38,32 +53,73 @@ _CLASS_OF[ord("0"):ord("9") + 1] = 3
 for _number, _marks in enumerate((" \t", "\n\r", ".,", ";:", "!?", "'\"", "()[]{}<>", "-_", "|", "#*", "$%&@", "/\\"), 4):
     _CLASS_OF[list(_marks.encode())] = _number
 
+#: 1 to 26 for the letters of either case, 27 to 31 for bytes of letters beyond ASCII, 0 for all else.
+_LETTER_OF = np.zeros(256, np.uint16)
+_LETTER_OF[ord("a"):ord("z") + 1] = _LETTER_OF[ord("A"):ord("Z") + 1] = range(1, 27)
+_LETTER_OF[128:] = 27 + np.arange(128) % 5
+
 
 @dataclass(frozen=True)
 class VoteParams:
     """``sample`` bounds the labelled documents that are compared with; ``dimensions`` is the length of the
-    latent vectors; ``sharpness`` is how fast a neighbour's weight falls with its distance; ``keep_from`` is
-    the least score of a good document."""
+    latent vectors; one in ``spoil_every`` good documents also votes as spoiled copies; ``sharpness`` is how
+    fast a neighbour's weight falls with its distance; ``keep_from`` is the least score of a good document."""
 
     sample: int = 3000
     dimensions: int = 32
+    spoil_every: int = 8
     sharpness: float = 40.0
     keep_from: float = 0.3
 
 
 def count_terms(text: str | None) -> np.ndarray:
-    """How often each surface term occurs in a text; a repeated word counts by its length."""
+    """How often each term occurs in a text; what is repeated counts by its length."""
     data = (text or "").encode("utf-8", "replace")
-    counts = np.zeros(N_TERMS, np.int64)
-    # Long texts go in pieces that overlap by two characters.
-    for at in range(0, max(len(data) - 2, 0), 1 << 20):
-        c = _CLASS_OF[np.frombuffer(data, np.uint8, min((1 << 20) + 2, len(data) - at), at)]
-        counts[:REPEATED_WORD] += np.bincount((c[:-2] * _CLASSES + c[1:-1]) * _CLASSES + c[2:], minlength=REPEATED_WORD)
-    words = data.split()
-    counts[REPEATED_WORD] = sum(len(b) + 1 for a, b in zip(words, words[1:]) if a == b)
+    counts = np.zeros(N_TERMS, np.float32)
+    surface, pairs, words = (counts[kind] for kind in KINDS)
+    # Pieces overlap by two characters, so that no pattern is missed.
+    for at in range(0, max(len(data) - 2, 0), _PIECE):
+        piece = np.frombuffer(data, np.uint8, min(_PIECE + 2, len(data) - at), at)
+        c, letter = _CLASS_OF[piece], _LETTER_OF[piece]
+        surface[:REPEATED_WORD] += np.bincount((c[:-2] * _CLASSES + c[1:-1]) * _CLASSES + c[2:], minlength=REPEATED_WORD)
+        pairs += np.bincount(letter[:-2] * _LETTERS + letter[1:-1], minlength=_LETTERS**2)
+    # A letter beside a space or mark says little, and marks are part of the surface.
+    pairs[:_LETTERS] = pairs[::_LETTERS] = 0
+    found = data.lower().split()
+    hashes = np.fromiter(map(zlib.crc32, (w.strip(_EDGES) for w in found)), np.uint64, len(found))
+    words += np.bincount((hashes % _WORDS).astype(np.int64), minlength=_WORDS)
+    lengths = np.fromiter(map(len, found), np.int64, len(found)) + 1
+    surface[REPEATED_WORD] = lengths[1:][hashes[1:] == hashes[:-1]].sum()
+    surface[REPEATED_PASSAGE] = _repeated_length(hashes, lengths)
     return counts
 
 
+_EDGES = b".,;:!?'\"()[]{}<>-_|#*$%&@/\\"
+
+
+def _repeated_length(words: np.ndarray, lengths: np.ndarray) -> int:
+    """Characters of the words that end a run of four words which the text already had."""
+    if len(words) < 5:
+        return 0
+    runs = words[3:].copy()
+    for back in (1, 2, 3):
+        runs += words[3 - back:-back] * np.uint64(0x9E3779B97F4A7C15 ** back % 2**64)
+    first = np.unique(runs, return_index=True)[1]
+    return int(lengths[3:].sum() - lengths[3:][first].sum())
+
+
+def spoil(text: str) -> list[str]:
+    """Bad versions of a text: with the letters of each word shuffled, with its first words over and over, and with its first words said twice."""
+    rng = random.Random(zlib.crc32(text.encode("utf-8", "replace")))
+    words = text.split()
+    start = words[:rng.randint(3, 30)]
+    return [
+        " ".join("".join(rng.sample(w, len(w))) for w in words),
+        " ".join(start * max(len(words) // max(len(start), 1), 10)),
+        " ".join(w for w in start for _ in range(2)),
+    ]
+
+
 @dataclass(frozen=True)
 class VoteModel:
     """The labelled documents' latent vectors, and what turns term counts into such vectors."""
@@ -80,16 +136,29 @@ class VoteModel:
         return latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
 
     def score(self, counts: np.ndarray) -> np.ndarray:
-        """Share of the vote for good quality."""
+        """Share of the vote for good quality, rounded so that it doesn't depend on the rows beside it."""
         if not len(self.labels):
             return np.full(len(counts), 0.5)
         weights = np.exp(self.params.sharpness * (self.embed(counts) @ self.vectors.T - 1).astype(np.float64))
-        return weights @ self.labels / weights.sum(axis=1)
+        return np.round(weights @ self.labels / weights.sum(axis=1), 6)
 
 
 def _weighted(counts: np.ndarray, term_weight: np.ndarray) -> np.ndarray:
-    """Relative frequencies, square-rooted so that the commonest patterns don't drown the rest, times the terms' weights."""
-    return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1), dtype=np.float32) * term_weight
+    """Relative frequencies within each kind of term, square-rooted so that the commonest don't drown the rest, times the terms' weights."""
+    rows = np.empty(counts.shape, np.float32)
+    for kind, weight in zip(KINDS, _KIND_WEIGHTS, strict=True):
+        rows[:, kind] = counts[:, kind] * weight**2 / np.maximum(counts[:, kind].sum(axis=1, keepdims=True), 1)
+    np.sqrt(rows, out=rows)
+    rows *= term_weight
+    return rows
+
+
+def _leading_directions(rows: np.ndarray, dimensions: int) -> np.ndarray:
+    """The leading right singular vectors of ``rows``, by subspace iteration from a fixed start."""
+    basis = np.random.default_rng(0).standard_normal((rows.shape[1], dimensions + 16), np.float32)
+    for _ in range(6):
+        basis = np.linalg.qr(rows.T @ (rows @ basis))[0]
+    return basis @ np.linalg.svd(rows @ basis, full_matrices=False)[2][:dimensions].T
 
 
 def fit(counts: np.ndarray, labels: np.ndarray, params: VoteParams) -> VoteModel:
@@ -97,12 +166,7 @@ def fit(counts: np.ndarray, labels: np.ndarray, params: VoteParams) -> VoteModel
     if not len(labels):
         return VoteModel(np.zeros(N_TERMS, np.float32), np.zeros((N_TERMS, 1), np.float32), np.zeros((0, 1), np.float32), labels, params)
     term_weight = np.log((1 + len(labels)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
-    rows = _weighted(counts, term_weight)
-    seen = np.flatnonzero(counts.any(axis=0))
-    basis = np.zeros((N_TERMS, min(params.dimensions, max(len(seen), 1))), np.float32)
-    if len(seen):
-        # The right singular vectors of the rows are the eigenvectors of their products.
-        basis[seen] = np.linalg.eigh(rows[:, seen].T @ rows[:, seen])[1][:, ::-1][:, : basis.shape[1]]
+    basis = _leading_directions(_weighted(counts, term_weight), params.dimensions)
     empty = VoteModel(term_weight, basis, np.zeros((0, basis.shape[1]), np.float32), labels, params)
     return VoteModel(term_weight, basis, empty.embed(counts), labels.astype(np.float64), params)
 
@@ -114,26 +178,32 @@ def held_out(doc_id: Column) -> Column:
 
 def _count_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        counts = [count_terms(x) for x in batch.column("text").to_pylist()]
-        terms = [np.flatnonzero(x) for x in counts]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("quality"), pa.array(terms, pa.list_(pa.int32())), pa.array([x[t] for x, t in zip(counts, terms, strict=True)], pa.list_(pa.int64()))],
-            ["quality", "terms", "counts"],
-        )
+        for quality, spoiled, text in zip(*(batch.column(name).to_pylist() for name in ("quality", "spoiled", "text")), strict=True):
+            versions = [(quality, text)] + [(0, bad) for bad in (spoil(text or "") if spoiled else [])]
+            counts = [count_terms(version) for _, version in versions]
+            terms = [np.flatnonzero(x) for x in counts]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([label for label, _ in versions], pa.int32()), pa.array(terms, pa.list_(pa.int32())),
+                 pa.array([x[t] for x, t in zip(counts, terms, strict=True)], pa.list_(pa.float32()))],
+                ["quality", "terms", "counts"],
+            )
 
 
 def train(documents: DataFrame, labels: DataFrame, params: VoteParams = VoteParams()) -> VoteModel:
     """Fit the vote to at most ``params.sample`` labelled documents that aren't held out.
 
     They are chosen by a hash of their id, so reruns choose the same.  Labels
-    that are null are passed over.
+    that are null are passed over.  One in ``params.spoil_every`` good ones adds
+    its spoiled copies.
     """
     send_package(documents.sparkSession)
+    order = F.xxhash64("label_id")
     chosen = labels.select(F.col("doc_id").alias("label_id"), F.col("quality").cast("int").alias("quality"))
     chosen = chosen.where(F.col("quality").isNotNull() & ~held_out(F.col("label_id")))
-    chosen = chosen.orderBy(F.xxhash64("label_id"), "label_id", "quality").limit(params.sample)
+    chosen = chosen.orderBy(order, "label_id", "quality").limit(params.sample)
+    chosen = chosen.withColumn("spoiled", (F.col("quality") > 0) & (F.pmod(order, F.lit(params.spoil_every)) == 0))
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("label_id"))
-    rows = texts.select("doc_id", "quality", "text").mapInArrow(_count_sample, "quality int, terms array<int>, counts array<long>").collect()
+    rows = texts.select("quality", "spoiled", "text").mapInArrow(_count_sample, "quality int, terms array<int>, counts array<float>").collect()
     rows.sort(key=lambda r: (r["quality"], r["terms"], r["counts"]))
     counts = np.zeros((len(rows), N_TERMS), np.float32)
     for i, row in enumerate(rows):
@@ -145,7 +215,7 @@ def score_texts(texts: Column, model: VoteModel) -> Column:
     """The model's score of each whole text."""
     @F.pandas_udf("double")
     def score(values: pd.Series) -> pd.Series:
-        blocks = [values.iloc[at:at + 512] for at in range(0, len(values), 512)]
+        blocks = [values.iloc[at:at + 256] for at in range(0, len(values), 256)]
         scores = [model.score(np.stack([count_terms(x) for x in block])) for block in blocks]
         return pd.Series(np.concatenate([np.zeros(0), *scores]))
 
