@@ -132,8 +132,7 @@ class VoteModel:
 
     def embed(self, counts: np.ndarray) -> np.ndarray:
         """Latent vectors of unit length (or zero) from rows of term counts."""
-        latent = _weighted(counts, self.term_weight) @ self.projection
-        return latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
+        return _unit_length(_weighted(counts, self.term_weight) @ self.projection)
 
     def score(self, counts: np.ndarray) -> np.ndarray:
         """Share of the vote for good quality, rounded so that it doesn't depend on the rows beside it."""
@@ -153,6 +152,10 @@ def _weighted(counts: np.ndarray, term_weight: np.ndarray) -> np.ndarray:
     return rows
 
 
+def _unit_length(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+
+
 def _leading_directions(rows: np.ndarray, dimensions: int) -> np.ndarray:
     """The leading right singular vectors of ``rows``, by subspace iteration from a fixed start."""
     basis = np.random.default_rng(0).standard_normal((rows.shape[1], dimensions + 16), np.float32)
@@ -165,10 +168,10 @@ def fit(counts: np.ndarray, labels: np.ndarray, params: VoteParams) -> VoteModel
     """Fit the model to labelled rows of term counts (the same rows give the same model)."""
     if not len(labels):
         return VoteModel(np.zeros(N_TERMS, np.float32), np.zeros((N_TERMS, 1), np.float32), np.zeros((0, 1), np.float32), labels, params)
-    term_weight = np.log((1 + len(labels)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
-    basis = _leading_directions(_weighted(counts, term_weight), params.dimensions)
-    empty = VoteModel(term_weight, basis, np.zeros((0, basis.shape[1]), np.float32), labels, params)
-    return VoteModel(term_weight, basis, empty.embed(counts), labels.astype(np.float64), params)
+    term_weight = np.log((1 + len(labels)) / (1 + np.count_nonzero(counts, axis=0))).astype(np.float32) + 1
+    rows = _weighted(counts, term_weight)
+    basis = _leading_directions(rows, params.dimensions)
+    return VoteModel(term_weight, basis, _unit_length(rows @ basis), labels.astype(np.float64), params)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -177,14 +180,16 @@ def held_out(doc_id: Column) -> Column:
 
 
 def _count_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Labelled term counts, packed as bytes: as lists of numbers the sample would take ten times the room on the driver."""
     for batch in batches:
         for quality, spoiled, text in zip(*(batch.column(name).to_pylist() for name in ("quality", "spoiled", "text")), strict=True):
             versions = [(quality, text)] + [(0, bad) for bad in (spoil(text or "") if spoiled else [])]
             counts = [count_terms(version) for _, version in versions]
             terms = [np.flatnonzero(x) for x in counts]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([label for label, _ in versions], pa.int32()), pa.array(terms, pa.list_(pa.int32())),
-                 pa.array([x[t] for x, t in zip(counts, terms, strict=True)], pa.list_(pa.float32()))],
+                [pa.array([label for label, _ in versions], pa.int32()),
+                 pa.array([t.astype(np.uint16).tobytes() for t in terms], pa.binary()),
+                 pa.array([x[t].tobytes() for x, t in zip(counts, terms, strict=True)], pa.binary())],
                 ["quality", "terms", "counts"],
             )
 
@@ -203,11 +208,11 @@ def train(documents: DataFrame, labels: DataFrame, params: VoteParams = VotePara
     chosen = chosen.orderBy(order, "label_id", "quality").limit(params.sample)
     chosen = chosen.withColumn("spoiled", (F.col("quality") > 0) & (F.pmod(order, F.lit(params.spoil_every)) == 0))
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("label_id"))
-    rows = texts.select("quality", "spoiled", "text").mapInArrow(_count_sample, "quality int, terms array<int>, counts array<float>").collect()
+    rows = texts.select("quality", "spoiled", "text").mapInArrow(_count_sample, "quality int, terms binary, counts binary").collect()
     rows.sort(key=lambda r: (r["quality"], r["terms"], r["counts"]))
     counts = np.zeros((len(rows), N_TERMS), np.float32)
     for i, row in enumerate(rows):
-        counts[i, row["terms"]] = row["counts"]
+        counts[i, np.frombuffer(row["terms"], np.uint16)] = np.frombuffer(row["counts"], np.float32)
     return fit(counts, np.array([float(r["quality"] > 0) for r in rows]), params)
 
 
