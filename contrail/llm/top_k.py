@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from contrail.llm.workspace import Workspace, send_package
+from contrail.llm.workspace import Workspace, block_pairs, send_package
 
 
 @dataclass(frozen=True)
@@ -133,29 +133,26 @@ def top_k(vectors: DataFrame, is_query: Column, params: SearchParams = SearchPar
     send_package(spark)
     lowest = F.lit(float("-inf")).alias("floor")
     packed = _whole(vectors, params).select("id", "vector", lowest).mapInArrow(_pack(params.block_rows), _BLOCK)
-    candidates = work.keep(packed.select("size", "ids", "vectors"), "candidates")
+    candidates = work.keep(packed.select("size", "ids", "vectors").repartition("ids"), "candidates")
     queries = work.keep(_whole(vectors.where(is_query), params).groupBy("id").agg(F.min("vector").alias("vector")), "queries")
     groups = max(1, -(-queries.count() // params.query_rows))
     largest = F.aggregate("vector", F.lit(1.0), lambda most, x: F.greatest(most, F.abs(x)))
     reach = _whole(vectors, params).agg(F.max(F.size("vector") * largest * largest)).first()[0] or 1.0
-    # Candidate blocks are dealt to shares, and each share gets all blocks of queries.
-    shares = max(1, min(candidates.count(), int(spark.conf.get("spark.sql.shuffle.partitions"))))
-    dealt = candidates.withColumn("share", F.pmod(F.xxhash64("ids"), F.lit(shares)))
 
-    def scored(keep, floors: DataFrame | None) -> DataFrame:
+    def scored(keep, floors: DataFrame | None, name: str) -> DataFrame:
         asked = queries.withColumn("floor", lowest) if floors is None else queries.join(floors, "id")
         asked = asked.select("id", "vector", "floor").repartition(groups, "id").mapInArrow(_pack(params.query_rows), _BLOCK)
-        asked = asked.select("size", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"), F.col("floors").alias("query_floors"), F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share"))
-        return dealt.join(asked, ["share", "size"]).mapInArrow(_scored(keep), "query_id long, value long, other long")
+        asked = asked.select("size", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"), F.col("floors").alias("query_floors"))
+        return block_pairs(candidates, work.keep(asked, name)).mapInArrow(_scored(keep), "query_id long, value long, other long")
 
     floors = None
     for number in range(max(1, math.ceil(math.log2(2 * reach + 1) / params.bits)) - 1, -1, -1):
         width = 1 << number * params.bits
-        bins = scored(_count_bins(params.k, width), floors).groupBy("query_id", "value").agg(F.sum("other").alias("scores"))
+        bins = scored(_count_bins(params.k, width), floors, f"queries-{number}").groupBy("query_id", "value").agg(F.sum("other").alias("scores"))
         above = F.sum("scores").over(Window.partitionBy("query_id").orderBy(F.desc("value"))) - F.col("scores")
         # The k-th best lies in the lowest bin with fewer than k scores above it.
         kth = bins.withColumn("above", above).where(F.col("above") < params.k).groupBy(F.col("query_id").alias("id"))
         floors = work.keep(kth.agg((F.min("value") * float(width)).alias("floor")), f"floors-{number}")
-    best = scored(_take_best(params.k), floors)
+    best = scored(_take_best(params.k), floors, "queries-last")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("value"), "other"))
     return best.withColumn("rank", rank).where(F.col("rank") <= params.k).select("query_id", "rank", F.col("other").alias("vec_id"), F.col("value").alias("score"))

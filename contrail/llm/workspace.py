@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from contrail.session import send_package
 from contrail.sources.tables import checkpoint_root, remove_own_folder
 
-__all__ = ["Workspace", "bound_batches", "send_package"]
+__all__ = ["Workspace", "block_pairs", "bound_batches", "send_package"]
 
 
 class Workspace:
@@ -45,3 +45,13 @@ def bound_batches(spark: SparkSession) -> None:
     key = "spark.sql.execution.arrow.maxBytesPerBatch"
     if int(spark.conf.get(key).removesuffix("b")) > BATCH_BYTES:
         spark.conf.set(key, str(BATCH_BYTES))
+
+
+def block_pairs(candidates: DataFrame, asking: DataFrame) -> DataFrame:
+    """Every block of candidates beside every block that asks, if their vectors have the same length.
+
+    Each task reads its files of both tables.  Few rows hold many vectors here,
+    in files far smaller than what they hold, so a join that trusts the files'
+    sizes would send all of a table through the driver.
+    """
+    return candidates.hint("shuffle_replicate_nl").join(asking, "size")

@@ -29,3 +29,9 @@ def test_against_all_scores(spark):
 
 def test_empty_table(spark):
     assert top_k(spark.createDataFrame([], "vec_id long, embedding array<float>"), F.col("vec_id") > 0).count() == 0
+
+
+def test_blocks_of_vectors_are_not_broadcast(spark):
+    table = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(20)], "vec_id long, embedding array<float>")
+    plan = top_k(table, F.col("vec_id") % 5 == 0)._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "BroadcastExchange" not in plan
