@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from contrail.llm.workspace import Workspace, bound_batches, send_package
+from contrail.llm.workspace import Workspace, block_pairs, bound_batches, send_package
 
 
 @dataclass(frozen=True)
@@ -179,30 +179,26 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, params: MiningParams =
     columns = [F.col("vec_id").cast("long").alias("id"), F.col("label").cast("long").alias("label"), whole.alias("vector")]
     taking_part = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & x.isNotNull() & usable
 
-    blocks = work.keep(vectors.where(taking_part).select(*columns).mapInArrow(_pack(params.block_rows), _BLOCK), "blocks")
+    blocks = work.keep(vectors.where(taking_part).select(*columns).mapInArrow(_pack(params.block_rows), _BLOCK).repartition("ids"), "blocks")
     asked = vectors.where(taking_part & is_anchor).select(*columns).groupBy("id").agg(F.min(F.struct("label", "vector")).alias("a"))
     anchors = work.keep(asked.select("id", "a.label", "a.vector"), "anchors")
     groups = max(1, -(-anchors.count() // params.anchor_rows))
-    # Blocks are dealt to shares; a group of anchors goes to every share once.
-    shares = max(1, min(blocks.count(), int(spark.conf.get("spark.sql.shuffle.partitions"))))
-    dealt = blocks.withColumn("share", F.pmod(F.xxhash64("ids"), F.lit(shares)))
 
-    def search(asking: DataFrame, find) -> DataFrame:
+    def search(asking: DataFrame, find, name: str) -> DataFrame:
         grouped = asking.groupBy(F.size("vector").alias("size"), F.pmod(F.xxhash64("id"), F.lit(groups)).alias("group"))
-        sent = grouped.agg(F.collect_list(F.struct(*asking.columns)).alias("anchors"))
-        sent = sent.select("size", "anchors", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share"))
-        return dealt.join(sent, ["share", "size"]).mapInArrow(_against_blocks(find), "anchor_id long, pair long, found_id long, score long")
+        sent = grouped.agg(F.collect_list(F.struct(*asking.columns)).alias("anchors")).select("size", "anchors")
+        return block_pairs(blocks, work.keep(sent, name)).mapInArrow(_against_blocks(find), "anchor_id long, pair long, found_id long, score long")
 
     def ranked(found: DataFrame, k: int) -> DataFrame:
         place = F.row_number().over(Window.partitionBy("anchor_id", "pair").orderBy(F.desc("score"), "found_id"))
         return found.withColumn("rank", place).where(F.col("rank") <= k)
 
-    positives = work.keep(ranked(search(anchors, _positives(params)), params.positives), "positives")
+    positives = work.keep(ranked(search(anchors, _positives(params), "asking-positives"), params.positives), "positives")
     least = F.ceil(F.col("score") * params.from_percent / F.lit(100)).cast("long")
     most = F.floor(F.col("score") * params.to_percent / F.lit(100)).cast("long")
     windows = positives.select("anchor_id", F.struct(F.col("rank").cast("long").alias("pair"), least.alias("least"), most.alias("most")).alias("w"))
     windows = windows.where("w.least <= w.most").groupBy(F.col("anchor_id").alias("id")).agg(F.collect_list("w").alias("windows"))
-    negatives = ranked(search(anchors.join(windows, "id"), _negatives(params)), params.negatives)
+    negatives = ranked(search(anchors.join(windows, "id"), _negatives(params), "asking-negatives"), params.negatives)
     pairs = positives.select("anchor_id", F.col("rank").cast("long").alias("pair"), F.col("found_id").alias("positive_id"), F.col("score").alias("positive_score"))
     return negatives.join(pairs, ["anchor_id", "pair"]).select(
         "anchor_id", "positive_id", "rank", F.col("found_id").alias("negative_id"), "positive_score", F.col("score").alias("negative_score")

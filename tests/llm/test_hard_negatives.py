@@ -35,3 +35,9 @@ def test_against_all_scores(spark):
 
 def test_empty_table(spark):
     assert hard_negatives(spark.createDataFrame([], TABLE), F.col("vec_id") > 0).count() == 0
+
+
+def test_blocks_of_vectors_are_not_broadcast(spark):
+    table = spark.createDataFrame([(i, [float(i), 1.0], i % 2, 0) for i in range(20)], TABLE)
+    plan = hard_negatives(table, F.col("vec_id") % 5 == 0)._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan
