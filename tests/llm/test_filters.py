@@ -8,9 +8,11 @@ import zlib
 
 import pytest
 from corpus import documents, words
+from pyspark.sql import functions as F
 
 from contrail.llm.decontamination import find_leaks, without_leaks
 from contrail.llm.licenses import scan_licences
+from contrail.llm.licenses import train as train_licences
 from contrail.llm.quality import keep_good, score_quality, train
 
 
@@ -152,6 +154,17 @@ def test_short_licence_notices_in_long_lines(spark):
     assert sorted((r.doc_id, r.family) for r in found) == sorted([*enumerate(notices), *((3, f) for f in notices)])
 
 
+def test_licence_classifier_learns_from_every_document(spark):
+    """Whichever of 300 documents holds made-up sentences with words of notices, the classifier is the same."""
+    rng = random.Random(12)
+    plain = [" ".join(words(rng, 20)) + "." for _ in range(300)]
+    speaking = " ".join(f"Room {i} has a copy of this map for any person in the town." for i in range(20))
+    ids = [r.id for r in spark.range(300).orderBy(F.xxhash64("id")).collect()]
+    first, last, none = (
+        train_licences(documents(spark, [(i, speaking if i == holder else text) for i, text in enumerate(plain)])).intercepts for holder in (ids[0], ids[-1], None))
+    assert last == pytest.approx(first, abs=1e-6) and last != pytest.approx(none, abs=1e-3)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_licences_of_an_empty_corpus(spark, rows):
     assert scan_licences(documents(spark, rows)).count() == 0
