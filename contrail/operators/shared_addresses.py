@@ -11,7 +11,7 @@ is then followed as a sorted stream that remembers only the vehicles seen last.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import groupby, product
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -27,6 +27,10 @@ _KEY = ["icao24", "region", "part"]
 _REPORT = "icao24 string, api_timestamp long, latitude double, longitude double"
 #: Each report with the first one of its vehicle.
 _FOLLOWED = f"{_REPORT}, start_ts long, start_lat double, start_lon double"
+#: A vehicle: its first report and its last one.
+_SEEN = np.dtype([("start_ts", "i8"), ("start_lat", "f8"), ("start_lon", "f8"), ("ts", "i8"), ("lat", "f8"), ("lon", "f8")])
+#: How many pairs to compare at once for each vehicle and report, where a shorter distance can leave some out.
+_PAIRS_EACH = 16
 
 
 def _regions(cubes: pd.DataFrame) -> pd.DataFrame:
@@ -55,58 +59,121 @@ def _metres(lat1: np.ndarray, lon1: np.ndarray, lat2: np.ndarray, lon2: np.ndarr
     return np.rint(2000 * AIRPORTS.earth_radius_km * np.arcsin(np.sqrt(np.minimum(a, 1))))
 
 
-def assign(seen: list[tuple], at: int, reports: list[tuple[float, float]], rules: VehicleRules) -> list[int | None]:
-    """For each report of one time, the place in ``seen`` of the vehicle it continues, if any.
+def _match(vehicles: np.ndarray, places: np.ndarray, away: np.ndarray, joined: np.ndarray) -> None:
+    """Join pairs from the closest on, each vehicle and each place once, and note each place's vehicle."""
+    order, found, taken = np.lexsort((places, vehicles, away)), {}, set()
+    for vehicle, place in zip(vehicles[order].tolist(), places[order].tolist(), strict=True):
+        if vehicle not in taken and place not in found:
+            found[place] = vehicle
+            taken.add(vehicle)
+    joined[list(found)] = list(found.values())
+
 
-    ``seen`` holds (first report, last time, latitude, longitude) in the order of
-    the vehicles' numbers; ``reports`` are ordered by position.
+def assign(seen: np.ndarray, at: int, lat: np.ndarray, lon: np.ndarray, rules: VehicleRules) -> np.ndarray:
+    """For each report of one time, the place in ``seen`` of the vehicle it continues, or -1.
+
+    ``seen`` (see ``_SEEN``) is in the order of the vehicles' numbers; the reports
+    are ordered by position.  The closest pairs are joined first.  So a crowd is
+    searched within a short distance first, and then further and further for what
+    is left, which spares comparing all vehicles with all reports.
     """
-    joined: list[int | None] = [None] * len(reports)
-    if not seen:
-        return joined
-    last, there = np.array([x[1:] for x in seen], float), np.array(reports)
-    away = _metres(last[:, None, 1], last[:, None, 2], there[None, :, 0], there[None, :, 1])
-    vehicles, places = np.nonzero(away <= rules.max_speed * (at - last[:, None, 0]))
-    taken = set()
-    for i in np.lexsort((places, vehicles, away[vehicles, places])):
-        vehicle, place = int(vehicles[i]), int(places[i])
-        if vehicle not in taken and joined[place] is None:
-            joined[place] = vehicle
-            taken.add(vehicle)
+    joined = np.full(len(lat), -1)
+    vehicles, places, furthest, searched = np.arange(len(seen)), np.arange(len(lat)), rules.max_speed * rules.silence_s, 0.0
+    while len(vehicles) and len(places):
+        within, few = furthest, _PAIRS_EACH * (len(vehicles) + len(places))
+        if len(vehicles) * len(places) <= few:
+            v, p = np.repeat(vehicles, len(places)), np.tile(places, len(vehicles))
+        else:
+            while True:
+                band = np.degrees((within + 1) / (1000 * AIRPORTS.earth_radius_km))
+                first = np.searchsorted(lat[places], seen["lat"][vehicles] - band)
+                n = np.searchsorted(lat[places], seen["lat"][vehicles] + band, "right") - first
+                if n.sum() <= few or within / 4 <= max(searched, 1):
+                    break
+                within /= 4
+            v = np.repeat(vehicles, n)
+            p = places[np.arange(len(v)) + np.repeat(first - np.cumsum(n) + n, n)]
+        away = _metres(seen["lat"][v], seen["lon"][v], lat[p], lon[p])
+        near = away <= np.minimum(within, rules.max_speed * (at - seen["ts"][v]))
+        if near.any():
+            _match(v[near], p[near], away[near], joined)
+        if within == furthest:
+            break
+        free = np.ones(len(seen), bool)
+        free[joined[joined >= 0]] = False
+        vehicles, places, searched = np.flatnonzero(free), np.flatnonzero(joined < 0), within
     return joined
 
 
-def _follow(rules: VehicleRules):
-    def reports(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in batches:
-            yield from zip(*[batch.column(x).to_pylist() for x in (*_KEY, "api_timestamp", "latitude", "longitude")], strict=True)
+def _whole_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The sorted reports in tables that never end between two reports of one time."""
+    moment, held = [*_KEY, "api_timestamp"], []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        last = [batch.column(x)[-1] for x in moment]
+        start = batch.num_rows - 1
+        while start and all(batch.column(x)[start - 1] == y for x, y in zip(moment, last, strict=True)):
+            start -= 1
+        if start or (held and any(held[-1].column(x)[-1] != y for x, y in zip(moment, last, strict=True))):
+            yield pa.Table.from_batches([*held, batch.slice(0, start)]).combine_chunks()
+            held = []
+        held.append(batch.slice(start))
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
+
 
+def _follow(rules: VehicleRules):
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, rows, key, seen = [x.split()[0] for x in _FOLLOWED.split(", ")], [], None, []
-
-        def batch() -> pa.RecordBatch:
-            types = [pa.string(), pa.int64(), pa.float64(), pa.float64(), pa.int64(), pa.float64(), pa.float64()]
-            return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), types, strict=True)], names)
-
-        for (*group, at), now in groupby(reports(batches), key=lambda x: x[:4]):
-            if group != key:
-                key, seen = group, []
-            places = [x[4:] for x in now]
-            seen = [x for x in seen if at - x[1] <= rules.silence_s]
-            new = []
-            for place, vehicle in zip(places, assign(seen, at, places, rules), strict=True):
-                first = (at, *place) if vehicle is None else seen[vehicle][0]
-                if vehicle is None:
-                    new.append((first, at, *place))
+        key, seen = None, np.empty(0, _SEEN)
+        for table in _whole_moments(batches):
+            at, lat, lon = (table[x].to_numpy() for x in ("api_timestamp", "latitude", "longitude"))
+            address = table["icao24"].combine_chunks().dictionary_encode().indices.to_numpy()
+            same_part = np.logical_and.reduce([x[1:] == x[:-1] for x in (address, table["region"].to_numpy(), table["part"].to_numpy())])
+            starts = np.flatnonzero(np.r_[True, ~same_part | (at[1:] != at[:-1])])
+            new_part = np.r_[True, ~same_part][starts]
+            ends = np.r_[starts[1:], len(at)]
+            # A report that is alone at its time, as is the one before, and within reach of it: it goes on
+            # with the same vehicle if no other was seen lately, so whole runs of such reports need no search.
+            alone, now, before = ends - starts == 1, starts[1:], starts[:-1]
+            elapsed = at[now] - at[before]
+            reached = _metres(lat[before], lon[before], lat[now], lon[now]) <= rules.max_speed * elapsed
+            follows = np.r_[False, alone[1:] & alone[:-1] & ~new_part[1:] & (elapsed <= rules.silence_s) & reached]
+            breaks = np.r_[np.flatnonzero(~follows), len(starts)]
+            run_ends = breaks[np.searchsorted(breaks, np.arange(len(starts)))].tolist()
+
+            first = np.empty(len(at), _SEEN)
+            starts, ends, new_part = starts.tolist(), ends.tolist(), new_part.tolist()
+            i = 0
+            while i < len(starts):
+                a, b = starts[i], ends[i]
+                if new_part[i]:
+                    group = [table[x][a].as_py() for x in _KEY]
+                    if group != key:
+                        key, seen = group, seen[:0]
+                seen = seen[at[a] - seen["ts"] <= rules.silence_s]
+                if len(seen) == 1 and run_ends[i] > i:
+                    b = ends[run_ends[i] - 1]
+                    first[a:b] = seen[0]
+                    seen["ts"], seen["lat"], seen["lon"] = at[b - 1], lat[b - 1], lon[b - 1]
+                    i = run_ends[i]
+                    continue
+                here = first[a:b]
+                here["start_ts"], here["start_lat"], here["start_lon"] = at[a], lat[a:b], lon[a:b]
+                here["ts"], here["lat"], here["lon"] = at[a], lat[a:b], lon[a:b]
+                if len(seen):
+                    joined = assign(seen, at[a], lat[a:b], lon[a:b], rules)
+                    old = joined >= 0
+                    for x in ("start_ts", "start_lat", "start_lon"):
+                        here[x][old] = seen[x][joined[old]]
+                    seen[joined[old]] = here[old]
+                    seen = np.concatenate([seen, here[~old]])
                 else:
-                    seen[vehicle] = (first, at, *place)
-                rows.append((key[0], at, *place, *first))
-            seen += new
-            if len(rows) >= 10_000:
-                yield batch()
-                rows = []
-        if rows:
-            yield batch()
+                    seen = here.copy()
+                i += 1
+            columns = [table[x].combine_chunks() for x in ("icao24", "api_timestamp", "latitude", "longitude")]
+            columns += [pa.array(first[x]) for x in ("start_ts", "start_lat", "start_lon")]
+            yield pa.RecordBatch.from_arrays(columns, [x.split()[0] for x in _FOLLOWED.split(", ")])
 
     return follow
 

@@ -7,8 +7,11 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 from rows import state, states_df
 
+from contrail.config import VEHICLES
+from contrail.operators import shared_addresses
 from contrail.operators.baselines import airspace_measures, altitude_speed_outliers
 from contrail.operators.shared_addresses import split_shared_addresses
 from contrail.sources.tables import read_input
@@ -60,6 +63,40 @@ def test_vehicles_are_told_apart(spark):
     assert len(found) == len(reports) and set(found) == _one_by_one(reports)
 
 
+def _followed(reports: set[tuple]) -> set[tuple]:
+    """Each report with the first one of its vehicle, from small batches that cut through times."""
+    rows = [(icao, 0, 0, *r) for icao, *r in sorted(reports)]
+    names = ["icao24", "region", "part", "api_timestamp", "latitude", "longitude"]
+    table = pa.table([list(x) for x in zip(*rows, strict=True)], names)
+    return {tuple(r.values()) for batch in shared_addresses._follow(VEHICLES)(iter(table.to_batches(70))) for r in batch.to_pylist()}
+
+
+def test_crowded_times():
+    """Made-up crowds at two places, of which some vehicles fall silent, and a lone vehicle that once jumps too far."""
+    rng, reports = random.Random(4), set()
+    for i in range(6):
+        for n in range(rng.randint(90, 130)):
+            reports.add(("000000", 60 * i, round(50 + n % 2 / 2 + rng.random() / 20, 4), round(rng.random() / 20, 4)))
+    reports |= {("abc123", 60 * i, 10 + i / 10 + (5 if i == 90 else 0), 0.0) for i in range(200)}
+    numbered = _one_by_one(reports)
+    firsts = {}
+    for icao, at, lat, lon, vehicle in sorted(numbered):
+        firsts.setdefault((icao, vehicle), (at, lat, lon))
+    assert _followed(reports) == {(*r[:4], *firsts[r[0], r[4]]) for r in numbered}
+
+
+def test_work_grows_with_the_reports(monkeypatch):
+    """Neither does a crowd compare all vehicles with all reports, nor a lone vehicle search at each time."""
+    compared, searches, metres, assign = [], [], shared_addresses._metres, shared_addresses.assign
+    monkeypatch.setattr(shared_addresses, "_metres", lambda *x: compared.append(metres(*x)) or compared[-1])
+    monkeypatch.setattr(shared_addresses, "assign", lambda *x: searches.append(x) or assign(*x))
+    _followed({("000000", at, n / 2000, 0.0) for at in (0, 60) for n in range(2000)})
+    assert sum(x.size for x in compared) < 200_000  # of 4,000,000 pairs
+    searches.clear()
+    _followed({("abc123", 60 * i, i / 100, 0.0) for i in range(2000)})
+    assert len(searches) < 100
+
+
 def test_stored_shared_address(spark, data_root):
     states = read_input(spark, f"{data_root}/sf0.001", "live_states").where("icao24 = '000000'")
     found = {tuple(r) for r in split_shared_addresses(states).collect()}
