@@ -142,9 +142,12 @@ class VoteModel:
         return np.round(weights @ self.labels / weights.sum(axis=1), 6)
 
 
-def _weighted(counts: np.ndarray, term_weight: np.ndarray) -> np.ndarray:
-    """Relative frequencies within each kind of term, square-rooted so that the commonest don't drown the rest, times the terms' weights."""
-    rows = np.empty(counts.shape, np.float32)
+def _weighted(counts: np.ndarray, term_weight: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    """Relative frequencies within each kind of term, square-rooted so that the commonest don't drown the rest, times the terms' weights.
+
+    They may be written over the counts themselves, as ``out``.
+    """
+    rows = np.empty(counts.shape, np.float32) if out is None else out
     for kind, weight in zip(KINDS, _KIND_WEIGHTS, strict=True):
         rows[:, kind] = counts[:, kind] * weight**2 / np.maximum(counts[:, kind].sum(axis=1, keepdims=True), 1)
     np.sqrt(rows, out=rows)
@@ -165,13 +168,19 @@ def _leading_directions(rows: np.ndarray, dimensions: int) -> np.ndarray:
 
 
 def fit(counts: np.ndarray, labels: np.ndarray, params: VoteParams) -> VoteModel:
-    """Fit the model to labelled rows of term counts (the same rows give the same model)."""
+    """Fit the model to labelled rows of term counts (the same rows give the same model).
+
+    The counts, which are most of what the driver holds, are overwritten with
+    weighted ones, some rows at a time, rather than copied.
+    """
     if not len(labels):
         return VoteModel(np.zeros(N_TERMS, np.float32), np.zeros((N_TERMS, 1), np.float32), np.zeros((0, 1), np.float32), labels, params)
-    term_weight = np.log((1 + len(labels)) / (1 + np.count_nonzero(counts, axis=0))).astype(np.float32) + 1
-    rows = _weighted(counts, term_weight)
-    basis = _leading_directions(rows, params.dimensions)
-    return VoteModel(term_weight, basis, _unit_length(rows @ basis), labels.astype(np.float64), params)
+    blocks = [counts[at:at + 256] for at in range(0, len(counts), 256)]
+    term_weight = np.log((1 + len(labels)) / (1 + sum(np.count_nonzero(x, axis=0) for x in blocks))).astype(np.float32) + 1
+    for block in blocks:
+        _weighted(block, term_weight, out=block)
+    basis = _leading_directions(counts, params.dimensions)
+    return VoteModel(term_weight, basis, _unit_length(counts @ basis), labels.astype(np.float64), params)
 
 
 def held_out(doc_id: Column) -> Column:

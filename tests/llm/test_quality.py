@@ -1,10 +1,11 @@
 import math
 import random
+import tracemalloc
 
 import numpy as np
 from corpus import documents
 
-from contrail.llm.quality import VoteParams, count_terms, fit, score_quality, spoil, train
+from contrail.llm.quality import N_TERMS, VoteParams, count_terms, fit, score_quality, spoil, train
 
 
 VOCABULARY = """the of and to in that was for with from river bridge market letter winter garden morning station
@@ -54,6 +55,15 @@ def test_scores_equal_a_vote_counted_one_by_one():
         assert abs(score - expected) < 1e-4
 
 
+def test_training_holds_the_counts_once():
+    counts = np.random.default_rng(1).integers(0, 3, (2000, N_TERMS)).astype(np.float32)
+    tracemalloc.start()
+    fit(counts, np.arange(2000) % 2, VoteParams())
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < counts.nbytes / 2
+
+
 def test_odd_texts_and_repeated_rows(spark):
     texts, labels = labelled_corpus(spark)
     docs = documents(spark, list(enumerate(texts)))
