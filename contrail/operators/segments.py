@@ -69,12 +69,14 @@ def _local_segments(clean: DataFrame, rules: SegmentRules, layout: TrackLayout)
     """Reports with their piece, local start flag and piece-local segment number.
 
     The first report of every piece provisionally starts a local segment.
+    Reports that already have their ``_piece`` keep it, and with it how they are dealt out.
     """
     ts, ground = F.col("api_timestamp"), F.col("on_ground")
     # A non-nullable piece number: a nullable join key would make the optimizer
     # add a not-null filter to one side only, and the two sides could then no
     # longer share the shuffles they have in common.
-    rows = clean.withColumn("_piece", F.coalesce(F.floor(ts / F.lit(layout.piece_s)), F.lit(0).cast("bigint")))
+    piece = F.coalesce(F.floor(ts / F.lit(layout.piece_s)), F.lit(0).cast("bigint"))
+    rows = clean if "_piece" in clean.columns else clean.withColumn("_piece", piece)
     in_piece = Window.partitionBy("icao24", "_piece").orderBy("api_timestamp")
     flag = _start_rule(F.lag("api_timestamp").over(in_piece), F.lag("on_ground").over(in_piece), ts, ground, rules)
     return rows.withColumn("_flag", flag).withColumn(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,15 +51,18 @@ def _preference(columns: list[str]) -> list[Column]:
     ]
 
 
-def dedupe_states(states: DataFrame) -> DataFrame:
+def dedupe_states(states: DataFrame, piece: Sequence[str] = ()) -> DataFrame:
     """One report per (icao24, api_timestamp); null icao24 values share one key.
 
     The shuffle is keyed by (icao24, api_timestamp), so an address shared by
     many vehicles is spread over its snapshot times instead of landing whole in
     one task; each window partition holds only the copies of one report.
+
+    ``piece`` names columns that follow from api_timestamp.  Reports already
+    dealt out by icao24 and these stay where they are.
     """
-    cols = list(states.columns)
-    copies = Window.partitionBy("icao24", "api_timestamp").orderBy(*_preference(cols))
+    cols = [x for x in states.columns if x not in piece]
+    copies = Window.partitionBy("icao24", *piece, "api_timestamp").orderBy(*_preference(cols))
     ranked = states.withColumn("_copy", F.row_number().over(copies))
     return ranked.where(F.col("_copy") == 1).drop("_copy")
 

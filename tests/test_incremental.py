@@ -6,9 +6,12 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 from rows import state, states_df
 
-from contrail.operators.segments import reconstruct_flights
+from contrail.config import TRACKS
+from contrail.operators.segments import piece_records, reconstruct_flights
+from contrail.operators.states import dedupe_states
 from contrail.plans import jobs
 from contrail.plans.incremental import FlightStore
 from contrail.sources.run_log import RunLog
@@ -56,6 +59,16 @@ def test_runs_equal_a_rebuild_after_each(spark, airports, tmp_path):
     assert _rows(store.flights()) == expected
 
 
+def test_pieces_are_cut_where_their_reports_lie(spark):
+    """Reports dealt out by track piece are deduplicated and cut without being shuffled again."""
+    rows = _tracks(random.Random(4))
+    states = states_df(spark, rows + [row | {"callsign": "COPY1"} for row in rows[::3]])
+    dealt = states.withColumn("_piece", F.floor(F.col("api_timestamp") / TRACKS.piece_s)).repartition("icao24", "_piece")
+    records = piece_records(dedupe_states(dealt, ["_piece"]))
+    assert records._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted(map(str, records.collect())) == sorted(map(str, piece_records(dedupe_states(states)).collect()))
+
+
 def test_a_failed_run_can_be_repeated(spark, airports, tmp_path, monkeypatch):
     rows = _tracks(random.Random(3))
     store = FlightStore(spark, str(tmp_path / "store"))
